@@ -190,11 +190,18 @@ def monthly_rollup(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_customers(sales: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """Estimated distinct customers per day and category (HyperLogLog++):
-    one aggregate with mergeable sketches, no distinct shuffle."""
+def approx_customers(sales: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct customers per day and category from mergeable
+    HyperLogLog sketches: one aggregate, no (group, customer) shuffle.
+
+    The sketch keeps an exact list while a group is small and switches to
+    ``2**lg_config_k`` registers (about 1.6% standard error at 12) as it
+    grows. Keys get a one-character prefix because the sketch skips empty
+    strings, which are customer keys like any other here."""
+    key = F.concat(F.lit("k"), F.col("customer_key"))
+    estimate = F.round(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k))).cast("bigint")
     return sales.groupBy("transaction_date", "item_category").agg(
-        F.approx_count_distinct("customer_key", relative_sd).alias("count_transacting_customer_approx")
+        estimate.alias("count_transacting_customer_approx")
     )
 
 
