@@ -34,17 +34,25 @@ def range_predicates(column: str, boundaries: list[str]) -> list[str]:
     return preds
 
 
-def sample_boundaries(df: DataFrame, column: str, slices: int, accuracy: int = 10_000) -> list[str]:
-    """``slices - 1`` boundaries that split ``column``'s values into slices of
-    similar size, from an approximate quantile sketch (only the boundaries
-    reach the driver). Works on any DataFrame, e.g. a sample of the table."""
+def sample_boundaries(
+    df: DataFrame, column: str, slices: int, sample_rows: int = 10_000, seed: int = 11
+) -> list[str]:
+    """``slices - 1`` text boundaries that split ``column``'s values into
+    slices of similar size, read off a random sample of about
+    ``sample_rows`` values (the only rows that reach the driver). ``df`` can
+    be the table itself or a sample of it."""
     if slices <= 1:
         return []
-    probs = [i / slices for i in range(1, slices)]
-    values = df.where(F.col(column).isNotNull()).agg(
-        F.percentile_approx(F.col(column), probs, accuracy)
-    ).first()[0]
-    return sorted(set(values or []))
+    values = df.where(F.col(column).isNotNull()).select(column)
+    total = values.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, 2.0 * sample_rows / total)
+    picked = sorted(r[0] for r in values.sample(fraction=fraction, seed=seed).limit(2 * sample_rows).collect())
+    if not picked:
+        return []
+    cuts = {picked[min(len(picked) - 1, (i * len(picked)) // slices)] for i in range(1, slices)}
+    return sorted(cuts)
 
 
 def read_jdbc(
