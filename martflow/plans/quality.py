@@ -230,3 +230,34 @@ SELECT table_name, metric,
 FROM (SELECT DISTINCT * FROM dq_metrics) d
 GROUP BY ALL
 """
+
+
+def _all_columns_sql() -> str:
+    parts = []
+    for table, schema in schemas.STAR_TABLES.items():
+        rules = quality.TableRules(
+            columns=tuple(schema.names),
+            not_null=tuple(schema.names),
+            positive=quality.RETAIL_POSITIVE.get(table, ()),
+            check_schema=False,
+        )
+        parts.append(_row_rule_sql(table, rules))
+    return "\nUNION ALL\n".join(parts)
+
+
+FULL_STAR_PROFILE_SQL = _all_columns_sql()
+
+GATE_VERDICT_SQL = f"""
+WITH scores AS ({QUALITY_PROFILE_SQL}),
+failing AS (SELECT coalesce(list(metric ORDER BY metric) FILTER (WHERE value < 90), []) AS names FROM scores),
+sizes AS (
+  SELECT 'fct_transactions' AS table_name, count(*) AS n FROM fct_transactions
+  UNION ALL SELECT 'dim_item', count(*) FROM dim_item
+  UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+)
+SELECT s.table_name,
+       CASE WHEN len(f.names) = 0 THEN 'pass' ELSE 'fail' END AS verdict,
+       f.names AS failed_metrics,
+       (CASE WHEN len(f.names) = 0 THEN s.n ELSE 0 END)::BIGINT AS published_rows
+FROM sizes s, failing f
+"""

@@ -131,6 +131,8 @@ ORACLE_CASES = [
     (quality_jobs.latest_recorded_scores, quality_jobs.LATEST_RECORDED_SCORES_SQL),
     (quality_jobs.gate_history, quality_jobs.GATE_HISTORY_SQL),
     (quality_jobs.score_trend, quality_jobs.SCORE_TREND_SQL),
+    (quality_jobs.full_star_profile, quality_jobs.FULL_STAR_PROFILE_SQL),
+    (quality_jobs.gate_verdict, quality_jobs.GATE_VERDICT_SQL),
 ]
 
 

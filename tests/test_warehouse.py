@@ -159,6 +159,9 @@ ORACLE_CASES = [
     (daily.resumed_summary, daily.RESUMED_SUMMARY_SQL),
     (daily.staged_snapshot_sizes, daily.STAGED_SNAPSHOT_SIZES_SQL),
     (daily.fact_snapshot, daily.FACT_SNAPSHOT_SQL),
+    (warehouse_jobs.key_ordered_production, warehouse_jobs.KEY_ORDERED_PRODUCTION_SQL),
+    (warehouse_jobs.warehouse_columns, warehouse_jobs.WAREHOUSE_COLUMNS_SQL),
+    (warehouse_jobs.scores_report, warehouse_jobs.SCORES_REPORT_SQL),
 ]
 
 
