@@ -122,3 +122,23 @@ def reconcile(fact: DataFrame, dim_item: DataFrame, dim_time: DataFrame) -> Data
         F.sum(F.col("quantity") * mult).alias("summary_goods"),
         (F.sum(mult) - F.count(F.lit(1))).alias("extra_lines"),
     )
+
+
+def price_mismatches(fact: DataFrame, dim_item: DataFrame) -> DataFrame:
+    """Per cleaned category (NULL a group): lines whose total equals
+    quantity x unit price, lines below it (discounts), above it (overcharges),
+    lines where a part is NULL, and the total discount given."""
+    categories = dim_item.select("item_key", clean_category("desc").alias("item_category"))
+    lines = fact.select("item_key", "quantity", "unit_price", "total_price").join(
+        bounded_broadcast(categories), "item_key", "left"
+    )
+    listed = F.col("quantity").cast("bigint") * F.col("unit_price").cast("bigint")
+    total = F.col("total_price").cast("bigint")
+    return lines.groupBy("item_category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(total == listed).alias("exact_lines"),
+        F.count_if(total < listed).alias("discounted_lines"),
+        F.count_if(total > listed).alias("overcharged_lines"),
+        F.count_if(total.isNull() | listed.isNull()).alias("incomplete_lines"),
+        F.coalesce(F.sum(F.when(total < listed, listed - total)), F.lit(0)).cast("bigint").alias("discount_value"),
+    )

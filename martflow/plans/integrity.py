@@ -139,3 +139,25 @@ SELECT (SELECT sum(total_price) FROM fct_transactions)::BIGINT AS fact_value,
        ((SELECT count(*) FROM ({SALES_PROJECTION_SQL})) - (SELECT count(*) FROM fct_transactions))::BIGINT
          AS extra_lines
 """
+
+
+def price_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, lines priced exactly, below or above quantity x unit price."""
+    t = read_tables(spark, tables_dir, ("fct_transactions", "dim_item"))
+    return integrity.price_mismatches(t["fct_transactions"], t["dim_item"])
+
+
+PRICE_MISMATCH_LINES_SQL = """
+WITH l AS (
+  SELECT replace(regexp_replace(trim(i."desc", ' '), '(?s)^[a-z]. ', ''), ' - ', ' ') AS item_category,
+         f.quantity::BIGINT * f.unit_price::BIGINT AS listed, f.total_price::BIGINT AS total
+  FROM fct_transactions f LEFT JOIN dim_item i ON f.item_key = i.item_key
+)
+SELECT item_category, count(*)::BIGINT AS lines,
+       (count(*) FILTER (WHERE total = listed))::BIGINT AS exact_lines,
+       (count(*) FILTER (WHERE total < listed))::BIGINT AS discounted_lines,
+       (count(*) FILTER (WHERE total > listed))::BIGINT AS overcharged_lines,
+       (count(*) FILTER (WHERE total IS NULL OR listed IS NULL))::BIGINT AS incomplete_lines,
+       coalesce(sum(listed - total) FILTER (WHERE total < listed), 0)::BIGINT AS discount_value
+FROM l GROUP BY item_category
+"""

@@ -86,6 +86,15 @@ def test_change_capture_classes(spark):
     assert got == {(D1, "A"): "unchanged", (D1, "B"): "update", (D1, None): "kept", (D2, "A"): "insert"}
 
 
+def test_late_loads_flagged(spark):
+    loads = _loads(
+        spark,
+        [(D1, "A", 10, 200, 1), (D1, "B", 20, 200, 1), (D1, "A", 15, 100, 2), (D2, "C", 1, 100, 2)],
+    )
+    rows = [tuple(r) for r in latest.late_loads(loads).collect()]
+    assert rows == [(2, 100, 200, 2, 1)]
+
+
 def test_conform_to_sink_rejects_int_overflow(spark):
     too_big = spark.createDataFrame(
         [(D1, "A", 1, 2**31, 1)],
@@ -162,6 +171,7 @@ ORACLE_CASES = [
     (warehouse_jobs.key_ordered_production, warehouse_jobs.KEY_ORDERED_PRODUCTION_SQL),
     (warehouse_jobs.warehouse_columns, warehouse_jobs.WAREHOUSE_COLUMNS_SQL),
     (warehouse_jobs.scores_report, warehouse_jobs.SCORES_REPORT_SQL),
+    (warehouse_jobs.late_staging_loads, warehouse_jobs.LATE_STAGING_LOADS_SQL),
 ]
 
 
