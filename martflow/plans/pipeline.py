@@ -104,7 +104,11 @@ def stage_batch(warehouse: Warehouse, summary: DataFrame, run_time_epoch: int) -
 
 
 def promote_batch(warehouse: Warehouse, load_seq: int) -> DataFrame:
-    """Merge only the staged batch ``load_seq`` into production."""
+    """Merge only the staged batch ``load_seq`` into production. If the last
+    production write was interrupted, production is first rebuilt from the
+    staging log, which holds every load."""
+    if not warehouse.production_is_complete():
+        rebuild_production(warehouse)
     batch = warehouse.read(STAGING).where(F.col("load_seq") == F.lit(load_seq))
     warehouse.replace_production(latest.upsert(warehouse.read(PRODUCTION), batch))
     return warehouse.read(PRODUCTION)

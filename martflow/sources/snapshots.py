@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.sources.fs import is_complete
+
 
 def snapshot_path(root: str, table: str, run_date: str) -> str:
     return f"{root.rstrip('/')}/{table}/run_date={run_date}"
@@ -22,6 +24,15 @@ def write_snapshot(df: DataFrame, root: str, table: str, run_date: str) -> str:
     return path
 
 
+class IncompleteSnapshotError(RuntimeError):
+    """The snapshot's write never committed; stage the date again."""
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str, run_date: str) -> DataFrame:
-    """Read ``table``'s snapshot of ``run_date`` only (no other date is listed)."""
-    return spark.read.parquet(snapshot_path(root, table, run_date))
+    """Read ``table``'s snapshot of ``run_date`` only (no other date is listed).
+    A snapshot whose write never committed is refused, so a step never
+    builds on half a table."""
+    path = snapshot_path(root, table, run_date)
+    if not is_complete(spark, path):
+        raise IncompleteSnapshotError(f"no committed snapshot of {table} for {run_date} at {path}")
+    return spark.read.parquet(path)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow import schemas
+from martflow.sources.fs import is_complete
 from martflow.session import shared_dir
 
 METRICS = ("data_quality", "dq_metrics")
@@ -82,6 +83,10 @@ class Warehouse:
         rows = conform(df, WAREHOUSE_TABLES[table]).sortWithinPartitions(*SORT_KEYS[table])
         rows.write.mode("append").parquet(self.path(table))
 
+    def production_is_complete(self) -> bool:
+        """False when the last production write was interrupted."""
+        return is_complete(self.spark, self.path(PRODUCTION))
+
     def next_load_seq(self) -> int:
         """1 + the highest ``load_seq`` in staging (1 for an empty staging)."""
         top = self.read(STAGING).agg(F.max("load_seq")).first()[0]

@@ -196,3 +196,26 @@ def test_warehouse_columns_listing(spark, sf001):
 def test_scores_report_nests_by_table(spark, sf001):
     rows = {r["table_name"]: r["metrics"] for r in warehouse_jobs.scores_report(spark, sf001).collect()}
     assert {k: len(v) for k, v in rows.items()} == {"fct_transactions": 10, "dim_item": 6, "dim_time": 2}
+
+
+def test_interrupted_production_write_is_rebuilt_from_staging(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    restore_warehouse(wh, _loads(spark, [(D1, "A", 10, 100, 1), (D1, "B", 20, 100, 1)]))
+    # Simulate a production write that died midway: its commit marker is gone.
+    os.remove(f"{wh.path(PRODUCTION)}/_SUCCESS")
+    summary = spark.createDataFrame(
+        [(D2, "C", 5, 1, 1)],
+        "transaction_date date, item_category string, total_transaction_value bigint, "
+        "total_goods_sold bigint, count_transacting_customer bigint",
+    )
+    got = {(r[1], r[2]) for r in load_step(wh, summary, 500).collect()}
+    assert got == {("A", 10.0), ("B", 20.0), ("C", 5.0)}
+
+
+def test_uncommitted_snapshot_is_refused(spark, scratch):
+    from martflow.sources.snapshots import IncompleteSnapshotError, snapshot_path
+
+    write_snapshot(spark.createDataFrame([(1,)], "x int"), scratch, "t", "2025-01-01")
+    os.remove(f"{snapshot_path(scratch, 't', '2025-01-01')}/_SUCCESS")
+    with pytest.raises(IncompleteSnapshotError):
+        read_snapshot(spark, scratch, "t", "2025-01-01")
