@@ -90,3 +90,23 @@ def test_upsert_stream_keeps_newer_rows_against_late_loads(spark, scratch):
     job.start(stream_folder(spark, f"{folder}/*", schemas.SINK_SUMMARY)).awaitTermination()
     assert [r["total_transaction_value"] for r in job.current().collect()] == [10.0]
     assert_same_rows(job.rebuild(), job.current().collect())
+
+
+def test_compaction_keeps_the_summary(spark, sf0001, scratch):
+    t = _tables(spark, sf0001)
+    fact = t["fct_transactions"]
+    landing = f"{scratch}/landing"
+    fact.repartition(4).write.parquet(f"{landing}/first")
+    job = StreamingSummary(spark, f"{scratch}/job")
+    def source():
+        return stream_folder(spark, f"{landing}/*", fact.schema, 1)
+
+    job.start(source(), t["dim_item"], t["dim_time"]).awaitTermination()
+    assert job.compact() == 3
+    fact.repartition(2).write.parquet(f"{landing}/second")
+    job.start(source(), t["dim_item"], t["dim_time"]).awaitTermination()
+    want = star.daily_summary(fact.unionByName(fact), t["dim_item"], t["dim_time"]).collect()
+    assert_same_rows(job.current(), want)
+    job.compact()
+    job.compact()
+    assert_same_rows(job.current(), want)
