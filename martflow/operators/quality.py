@@ -3,7 +3,7 @@
 Scores run from 0 to 100 and higher is better:
 
 * ``{table}_schema_validity``: 100 if the table's set of column names equals
-  the contract's (case-sensitive; order and types ignored), else 0.
+  the expected set (case-sensitive; order and types ignored), else 0.
 * ``{table}_null_{column}``: percent of rows where the column is not NULL.
 * ``{table}_negative_{column}``: percent of rows where the column is > 0
   (NULL, zero and negative fail; NaN counts as above 0).
@@ -29,7 +29,7 @@ DEFAULT_THRESHOLD = 90.0
 
 @dataclass(frozen=True)
 class TableRules:
-    """The contract and row rules of one table."""
+    """The expected columns and the row rules of one table."""
 
     columns: tuple[str, ...]
     not_null: tuple[str, ...] = ()

@@ -57,8 +57,8 @@ def rfm_segments(fact: DataFrame, dim_time: DataFrame, dim_customer: DataFrame)
     1-5 scores and the segment."""
     shared_dir(fact.sparkSession)
     profile = purchase_profile(fact, dim_time).checkpoint(eager=True)
-    reference = profile.agg(F.max("last_purchase")).first()[0]
-    recency = F.date_diff(F.lit(reference), F.col("last_purchase")) if reference else F.lit(None)
+    last_day = profile.agg(F.max("last_purchase")).first()[0]
+    recency = F.date_diff(F.lit(last_day), F.col("last_purchase")) if last_day else F.lit(None)
     measured = profile.withColumn("recency_days", recency.cast("int"))
     bounds = measured.agg(
         F.percentile_approx("recency_days", QUINTILES).alias("r"),
