@@ -152,9 +152,10 @@ def failed_metrics(metrics: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 class QualityGateError(RuntimeError):
     """Raised when any score is below the threshold; lists every failure."""
 
-    def __init__(self, failures: list[tuple[str, str, float]], threshold: float):
+    def __init__(self, failures: list[tuple[str, str, float]], threshold: float, metrics=None):
         self.failures = failures
         self.threshold = threshold
+        self.metrics = metrics
         listing = ", ".join(f"{t}.{m} = {v:.4f}" for t, m, v in failures)
         super().__init__(f"data quality below {threshold:g}: {listing}")
 
@@ -168,7 +169,7 @@ def gate(metrics: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> None:
         for r in failed_metrics(metrics, threshold).collect()
     ]
     if failures:
-        raise QualityGateError(sorted(failures, key=lambda f: f[1]), threshold)
+        raise QualityGateError(sorted(failures, key=lambda f: f[1]), threshold, metrics)
 
 
 def metrics_report(metrics: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def scored_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse, run = _fresh_run(spark, "extract")
     try:
         return extract_step(spark, _extracted(spark, tables_dir), warehouse, run)
-    except quality.QualityGateError:
-        return quality.profile(_extracted(spark, tables_dir), quality.RETAIL_RULES)
+    except quality.QualityGateError as failure:
+        return failure.metrics
 
 
 def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -219,3 +219,17 @@ def test_uncommitted_snapshot_is_refused(spark, scratch):
     os.remove(f"{snapshot_path(scratch, 't', '2025-01-01')}/_SUCCESS")
     with pytest.raises(IncompleteSnapshotError):
         read_snapshot(spark, scratch, "t", "2025-01-01")
+
+
+def test_scored_extract_returns_scores_when_the_gate_fails(spark, scratch):
+    from martflow.operators import quality
+    from martflow.plans.pipeline import RunSettings, extract_step
+
+    items = spark.createDataFrame([("i1", "n", None, 1.0, "x", "s", "ct")] * 3 + [("i2", "n", "d", 1.0, "x", "s", "ct")], schemas.DIM_ITEM)
+    hours = spark.createDataFrame([("t1", "d", 1, 1, "w", 1, "Q1", 2021)], schemas.DIM_TIME)
+    fact = spark.createDataFrame([("p", "c", "t1", "i1", "s", 1, "u", 1, 1)], schemas.FCT_TRANSACTIONS)
+    tables = {"fct_transactions": fact, "dim_item": items, "dim_time": hours}
+    with pytest.raises(quality.QualityGateError) as failure:
+        extract_step(spark, tables, Warehouse(spark, f"{scratch}/wh"), RunSettings("2026-01-01", 1, f"{scratch}/s"))
+    scores = {r["metric"]: r["value"] for r in failure.value.metrics.collect()}
+    assert scores["dim_item_null_desc"] == 25.0 and len(scores) == 18
