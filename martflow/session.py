@@ -48,13 +48,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows
+    (default ``BROADCAST_MAX_ROWS``).
 
     The check reads at most ``max_rows + 1`` rows per partition. Beyond the
     bound the frame is returned unmarked and Spark plans a shuffled join, with
     AQE free to split skewed partitions.
     """
+    if max_rows is None:
+        max_rows = BROADCAST_MAX_ROWS
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
