@@ -75,6 +75,22 @@ class Warehouse:
             empty = self.spark.createDataFrame([], schema)
             empty.write.mode("ignore").parquet(self.path(table))
 
+    def register_in_catalog(self) -> None:
+        """Make the tables queryable by name (``datamart.daily_transaction_summary``
+        and so on): create each namespace and an external Parquet table over
+        its folder, if absent. Existing catalog entries and data are kept."""
+        self.ensure()
+        for table, schema in WAREHOUSE_TABLES.items():
+            namespace, name = table
+            folder = f"{self.root}/{namespace}".replace("'", "\\'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{folder}'")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            location = self.path(table).replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({columns}) "
+                f"USING parquet LOCATION '{location}'"
+            )
+
     def read(self, table: tuple[str, str]) -> DataFrame:
         return self.spark.read.schema(WAREHOUSE_TABLES[table]).parquet(self.path(table))
 

@@ -233,3 +233,18 @@ def test_scored_extract_returns_scores_when_the_gate_fails(spark, scratch):
         extract_step(spark, tables, Warehouse(spark, f"{scratch}/wh"), RunSettings("2026-01-01", 1, f"{scratch}/s"))
     scores = {r["metric"]: r["value"] for r in failure.value.metrics.collect()}
     assert scores["dim_item_null_desc"] == 25.0 and len(scores) == 18
+
+
+def test_register_in_catalog(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.register_in_catalog()
+    wh.append(STAGING, _loads(spark, [(D1, "A", 10, 100, 1)]))
+    wh.register_in_catalog()
+    try:
+        spark.catalog.refreshTable("intermediate.daily_transaction_summary_stg")
+        assert spark.sql("SELECT count(*) FROM intermediate.daily_transaction_summary_stg").first()[0] == 1
+        cols = [c.name for c in spark.catalog.listColumns("datamart.daily_transaction_summary")]
+        assert cols == list(schemas.SINK_SUMMARY.names)
+    finally:
+        for namespace in ("data_quality", "intermediate", "datamart"):
+            spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
