@@ -148,3 +148,10 @@ ORACLE_CASES = [
 @pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duckdb_rows(sql, sf001))
+
+
+def test_filters_reach_the_parquet_scan(spark, sf001):
+    plan = summary.lines_with_positive_quantity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(quantity), GreaterThan(quantity,0)]" in plan
+    plan = summary.lines_with_customer(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(customer_key)]" in plan
