@@ -105,3 +105,53 @@ def forecast(
         F.greatest(value, F.lit(0.0)).alias("forecast_value"),
         "fitted_days",
     )
+
+
+def backtest(summary: DataFrame, horizon_days: int = HORIZON_DAYS, fit_days: int = FIT_DAYS) -> DataFrame:
+    """Held-out accuracy per category: the model is refitted without the last
+    ``horizon_days`` days and scored on them. Returns ``item_category``,
+    ``backtest_mae`` and ``naive_mae``, the error of repeating the value of
+    the same weekday one week earlier."""
+    shared_dir(summary.sparkSession)
+    summary = summary.checkpoint(eager=True)
+    dated = summary.where(F.col("transaction_date").isNotNull())
+    last_day = dated.agg(F.max("transaction_date")).first()[0]
+    if last_day is None:
+        raise ValueError("the summary has no dated rows to learn from")
+    cutoff = F.date_sub(F.lit(last_day).cast("date"), horizon_days)
+    predicted = forecast(dated.where(F.col("transaction_date") <= cutoff), horizon_days, fit_days)
+    series = daily_series(dated, last_day)
+    actual = series.where(F.col("transaction_date") > cutoff).select(
+        F.col("item_category").alias("_cat"), F.col("transaction_date").alias("_day"), F.col("y")
+    )
+    week_before = series.select(
+        F.col("item_category").alias("_ncat"),
+        F.date_add("transaction_date", 7).alias("_nday"),
+        F.col("y").alias("naive"),
+    )
+    scored = (
+        predicted.join(
+            actual,
+            predicted["item_category"].eqNullSafe(actual["_cat"]) & (predicted["forecast_date"] == actual["_day"]),
+        )
+        .join(
+            week_before,
+            F.col("_cat").eqNullSafe(F.col("_ncat")) & (F.col("_day") == F.col("_nday")),
+            "left",
+        )
+    )
+    return scored.groupBy("item_category").agg(
+        F.avg(F.abs(F.col("forecast_value") - F.col("y"))).alias("backtest_mae"),
+        F.avg(F.abs(F.coalesce("naive", F.lit(0.0)) - F.col("y"))).alias("naive_mae"),
+    )
+
+
+def forecast_with_accuracy(
+    summary: DataFrame, horizon_days: int = HORIZON_DAYS, fit_days: int = FIT_DAYS
+) -> DataFrame:
+    """The forecast with each category's held-out errors beside it."""
+    shared_dir(summary.sparkSession)
+    summary = summary.checkpoint(eager=True)
+    accuracy = backtest(summary, horizon_days, fit_days).withColumnRenamed("item_category", "_acat")
+    future = forecast(summary, horizon_days, fit_days)
+    return future.join(accuracy, future["item_category"].eqNullSafe(accuracy["_acat"]), "left").drop("_acat")

@@ -22,10 +22,11 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each category's daily revenue for the 14 days after the data."""
+    """Each category's daily revenue for the 14 days after the data, with the
+    model's held-out error and a seasonal-naive error beside it."""
     t = read_tables(spark, tables_dir, schemas.EXTRACTED_TABLES)
     summary = star.daily_summary(t["fct_transactions"], t["dim_item"], t["dim_time"])
-    return forecast.forecast(summary)
+    return forecast.forecast_with_accuracy(summary)
 
 
 # ---------------------------------------------------------------------------

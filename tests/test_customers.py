@@ -141,3 +141,5 @@ def test_forecast_on_tables(spark, sf001):
     assert min(dates) == last + datetime.timedelta(days=1)
     assert len(dates) == 14
     assert all(r["forecast_value"] >= 0 and not math.isnan(r["forecast_value"]) for r in rows)
+    accuracy = {r["item_category"]: (r["backtest_mae"], r["naive_mae"]) for r in rows}
+    assert sum(a for a, _ in accuracy.values()) < sum(n for _, n in accuracy.values())
