@@ -15,7 +15,6 @@ from martflow.plans.warehouse import NEWEST_PER_KEY_SQL, PUBLISHED_PRODUCTION_SQ
 from martflow.plans.pipeline import (
     RunSettings,
     extract_step,
-    load_step,
     restore_warehouse,
     run_daily,
     stage_batch,
@@ -116,10 +115,11 @@ def staged_snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales fact as staged under 2025-01-01 (another date is staged beside it)."""
+    """The sales fact as staged under 2025-01-01, read back from that date's
+    folder alone (the previous day's snapshot beside it is not listed)."""
     root = f"{new_work_dir(spark, 'fact-snapshot')}"
     fact = read_table(spark, tables_dir, "fct_transactions")
-    write_snapshot(fact.where(F.col("quantity") > 0), root, "fct_transactions", OTHER_SNAPSHOT_DATE)
+    write_snapshot(fact, root, "fct_transactions", OTHER_SNAPSHOT_DATE)
     write_snapshot(fact, root, "fct_transactions", SNAPSHOT_DATE)
     return read_snapshot(spark, root, "fct_transactions", SNAPSHOT_DATE)
 

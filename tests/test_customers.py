@@ -7,7 +7,6 @@ import os
 import random
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from martflow import schemas

@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from martflow import schemas
 from martflow.functions.dates import date_from_parts

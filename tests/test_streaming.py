@@ -3,13 +3,10 @@ double count; replayed batches change nothing."""
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from martflow import schemas
 from martflow.operators import integrity, latest, quality, star
 from martflow.plans import streams
-from martflow.streaming.quality import FACT_ROW_RULES, StreamingScores
+from martflow.streaming.quality import FACT_ROW_RULES
 from martflow.streaming.sources import stream_folder
 from martflow.streaming.summary import StreamingSummary
 from martflow.streaming.upsert import StreamingUpsert
