@@ -53,3 +53,23 @@ def test_date_from_parts_matches_python(spark, values):
     df = spark.createDataFrame(values, "year int, month int, day int")
     got = [r[0] for r in df.select(date_from_parts()).collect()]
     assert got == [date_in_python(*v) for v in values]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    import os
+
+    from martflow.operators import identity, latest, quality
+
+    def read(name):
+        return spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+
+    loads, customers, fact = read("summary_staging"), read("dim_customer"), read("fct_transactions")
+    rules = quality.RETAIL_RULES["fct_transactions"]
+    for job, df in (
+        (latest.latest_per_key, loads),
+        (identity.connected_groups, customers),
+        (lambda d: quality.profile_table(d, "fct_transactions", rules), fact),
+    ):
+        one = sorted(map(tuple, job(df.coalesce(1)).collect()), key=str)
+        many = sorted(map(tuple, job(df.repartition(7)).collect()), key=str)
+        assert one == many
