@@ -107,3 +107,18 @@ def test_compaction_keeps_the_summary(spark, sf0001, scratch):
     job.compact()
     job.compact()
     assert_same_rows(job.current(), want)
+
+
+STREAM_SQL_CASES = [
+    (streams.streamed_daily_summary, streams.STREAMED_DAILY_SUMMARY_SQL),
+    (streams.streamed_fact_scores, streams.STREAMED_FACT_SCORES_SQL),
+    (streams.streamed_production, streams.STREAMED_PRODUCTION_SQL),
+    (streams.streamed_quarantine, streams.STREAMED_QUARANTINE_SQL),
+]
+
+
+def test_streaming_jobs_match_sql(spark, sf001):
+    from tests.oracle import duckdb_rows
+
+    for job, sql in STREAM_SQL_CASES:
+        assert_same_rows(job(spark, sf001), duckdb_rows(sql, sf001))
