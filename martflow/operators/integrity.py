@@ -142,3 +142,46 @@ def price_mismatches(fact: DataFrame, dim_item: DataFrame) -> DataFrame:
         F.count_if(total.isNull() | listed.isNull()).alias("incomplete_lines"),
         F.coalesce(F.sum(F.when(total < listed, listed - total)), F.lit(0)).cast("bigint").alias("discount_value"),
     )
+
+
+def contact_profile(customers: DataFrame) -> DataFrame:
+    """Quality of customer contact data, one row per check: ``check``,
+    ``rows`` (dim_customer rows failing it) and ``share`` (percent of rows).
+
+    Checks: no contact number (NULL or no digits); several numbers in one
+    field (`` / ``-separated); a number shared with another customer key
+    (compared on digits only); no national id; a national id written with
+    dashes; a national id whose digits are not 13 long."""
+    digits = F.regexp_replace(F.col("contact_no"), r"[^0-9]", "")
+    nid_digits = F.regexp_replace(F.col("nid"), r"[^0-9]", "")
+    rows = customers.select(
+        "customer_key",
+        "contact_no",
+        "nid",
+        F.when(F.length(digits) > 0, digits).alias("_contact"),
+        F.when(F.length(nid_digits) > 0, nid_digits).alias("_nid"),
+    )
+    owners = (
+        rows.where(F.col("_contact").isNotNull() & F.col("customer_key").isNotNull())
+        .groupBy("_contact")
+        .agg(F.count_distinct("customer_key").alias("_owners"))
+    )
+    flagged = rows.join(owners, "_contact", "left")
+    checks = [
+        ("missing_contact", F.col("_contact").isNull()),
+        ("several_numbers", F.coalesce(F.col("contact_no").contains(" / "), F.lit(False))),
+        ("shared_contact", F.coalesce(F.col("_owners") > 1, F.lit(False))),
+        ("missing_nid", F.col("_nid").isNull()),
+        ("dashed_nid", F.coalesce(F.col("nid").contains("-"), F.lit(False))),
+        ("nid_not_13_digits", F.col("_nid").isNotNull() & (F.length("_nid") != 13)),
+    ]
+    counts = flagged.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(name) for name, c in checks])
+    entries = [
+        F.struct(
+            F.lit(name).alias("check"),
+            F.col(name).alias("rows"),
+            F.coalesce(F.try_divide(F.col(name).cast("double"), F.col("_n").cast("double")) * 100, F.lit(0.0)).alias("share"),
+        )
+        for name, _ in checks
+    ]
+    return counts.select(F.inline(F.array(*entries)))

@@ -161,3 +161,39 @@ SELECT item_category, count(*)::BIGINT AS lines,
        coalesce(sum(listed - total) FILTER (WHERE total < listed), 0)::BIGINT AS discount_value
 FROM l GROUP BY item_category
 """
+
+
+def customer_contact_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of customer contact numbers and national ids, one row per check."""
+    return integrity.contact_profile(read_table(spark, tables_dir, "dim_customer"))
+
+
+CUSTOMER_CONTACT_PROFILE_SQL = """
+WITH r AS (
+  SELECT customer_key, contact_no, nid,
+         nullif(regexp_replace(contact_no, '[^0-9]', '', 'g'), '') AS c,
+         nullif(regexp_replace(nid, '[^0-9]', '', 'g'), '') AS n
+  FROM dim_customer
+), owners AS (
+  SELECT c, count(DISTINCT customer_key) AS k FROM r
+  WHERE c IS NOT NULL AND customer_key IS NOT NULL GROUP BY c
+), f AS (SELECT r.*, o.k FROM r LEFT JOIN owners o USING (c)),
+t AS (SELECT count(*) AS total,
+  count(*) FILTER (WHERE c IS NULL) AS missing_contact,
+  count(*) FILTER (WHERE contact_no LIKE '% / %') AS several_numbers,
+  count(*) FILTER (WHERE k > 1) AS shared_contact,
+  count(*) FILTER (WHERE n IS NULL) AS missing_nid,
+  count(*) FILTER (WHERE nid LIKE '%-%') AS dashed_nid,
+  count(*) FILTER (WHERE n IS NOT NULL AND length(n) <> 13) AS nid_not_13_digits
+  FROM f)
+SELECT name AS "check", cnt::BIGINT AS rows,
+       coalesce(cnt::DOUBLE / nullif(total, 0) * 100, 0.0) AS share
+FROM t, (VALUES ('missing_contact'), ('several_numbers'), ('shared_contact'), ('missing_nid'),
+                ('dashed_nid'), ('nid_not_13_digits')) v(name),
+     LATERAL (SELECT CASE name WHEN 'missing_contact' THEN t.missing_contact
+                               WHEN 'several_numbers' THEN t.several_numbers
+                               WHEN 'shared_contact' THEN t.shared_contact
+                               WHEN 'missing_nid' THEN t.missing_nid
+                               WHEN 'dashed_nid' THEN t.dashed_nid
+                               ELSE t.nid_not_13_digits END AS cnt)
+"""
