@@ -248,3 +248,40 @@ def test_register_in_catalog(spark, scratch):
     finally:
         for namespace in ("data_quality", "intermediate", "datamart"):
             spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+
+
+def test_rerun_after_stop_equals_one_clean_run(spark, sf0001, scratch):
+    from martflow.operators import quality
+    from martflow.plans.pipeline import RunSettings, extract_step, run_daily, stage_batch, transform_step
+    from martflow.sources.warehouse import METRICS
+
+    tables = {n: spark.read.parquet(os.path.join(sf0001, f"{n}.parquet")) for n in schemas.EXTRACTED_TABLES}
+    loads = spark.read.parquet(os.path.join(sf0001, "summary_staging.parquet"))
+
+    clean = Warehouse(spark, f"{scratch}/clean")
+    restore_warehouse(clean, loads)
+    run_daily(spark, tables, clean, RunSettings("2026-01-01", 1000, f"{scratch}/clean-staging"))
+    want = clean.read(PRODUCTION).drop("updated_at", "load_seq").collect()
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    restore_warehouse(wh, loads)
+    first = RunSettings("2026-01-01", 1000, f"{scratch}/staging")
+    extract_step(spark, tables, wh, first)
+    stage_batch(wh, transform_step(spark, first), first.run_time_epoch)
+    second = RunSettings("2026-01-01", 2000, f"{scratch}/staging")
+    run_daily(spark, tables, wh, second)
+
+    assert_same_rows(wh.read(PRODUCTION).drop("updated_at", "load_seq"), want)
+    assert wh.read(METRICS).count() == 36
+    assert os.listdir(f"{scratch}/staging/fct_transactions") == ["run_date=2026-01-01"]
+    staged = wh.read(STAGING).groupBy("load_seq").count().count()
+    assert staged == loads.select("load_seq").distinct().count() + 2
+
+    failing = dict(tables)
+    failing["dim_time"] = tables["dim_time"].withColumn("time_key", F.lit(None).cast("string"))
+    before = wh.read(STAGING).count()
+    with pytest.raises(quality.QualityGateError):
+        run_daily(spark, failing, wh, RunSettings("2026-01-02", 3000, f"{scratch}/staging"))
+    assert wh.read(STAGING).count() == before
+    assert not os.path.exists(f"{scratch}/staging/fct_transactions/run_date=2026-01-02")
+    assert wh.read(METRICS).count() == 54
