@@ -142,3 +142,24 @@ def test_forecast_on_tables(spark, sf001):
     assert all(r["forecast_value"] >= 0 and not math.isnan(r["forecast_value"]) for r in rows)
     accuracy = {r["item_category"]: (r["backtest_mae"], r["naive_mae"]) for r in rows}
     assert sum(a for a, _ in accuracy.values()) < sum(n for _, n in accuracy.values())
+
+
+def test_segments_on_small_odd_rows(spark):
+    hours = spark.createDataFrame(
+        [("t1", "d", 1, 1, "w", 1, "Q1", 2024), ("t2", "d", 1, 10, "w", 1, "Q1", 2024),
+         ("t3", "d", 1, 1, "w", 3, "Q1", 2024), ("tx", "d", 1, 31, "w", 2, "Q1", 2024)],
+        schemas.DIM_TIME,
+    )
+    # Made-up lines: repeat buyer, one-off buyer, a buyer on an impossible day,
+    # a line without customer, and a customer known only to the dimension.
+    lines = [("c1", "t1", 10), ("c1", "t2", 20), ("c1", "t2", 5), ("c2", "t3", 7), ("c3", "tx", 9), (None, "t1", 1)]
+    fact = spark.createDataFrame(
+        [("p", c, t, "i", "s", 1, "u", 1, v) for c, t, v in lines], schemas.FCT_TRANSACTIONS
+    )
+    known = spark.createDataFrame([("c1", "n", None, None), ("c9", "n", None, None)], schemas.DIM_CUSTOMER)
+    got = {r["customer_key"]: r for r in segments.rfm_segments(fact, hours, known).collect()}
+    assert set(got) == {"c1", "c2", "c3", "c9"}
+    assert (got["c1"]["frequency"], got["c1"]["monetary"], got["c1"]["recency_days"]) == (2, 35, 51)
+    assert (got["c2"]["frequency"], got["c2"]["recency_days"]) == (1, 0)
+    assert got["c3"]["frequency"] == 0 and got["c3"]["recency_days"] is None and got["c3"]["monetary"] == 9
+    assert got["c9"]["segment"] == segments.NO_PURCHASE_SEGMENT

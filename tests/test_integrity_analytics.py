@@ -150,3 +150,33 @@ def test_trailing_average_counts_missing_days_as_zero(spark):
     assert got[("A", d)] == 10.0
     assert got[("A", d + datetime.timedelta(days=3))] == 10.0
     assert got[(None, d)] == 1.0
+
+
+def test_approximate_jobs_on_small_odd_rows(spark):
+    import datetime
+
+    d = datetime.date(2024, 1, 1)
+    # Made-up sales lines: NULL and empty customer keys, a group with no customer,
+    # a category with only NULL prices, repeated lines and negative quantities.
+    rows = [(d, 2, 10, "", "A")] * 3 + [(d, 1, 5, None, "A"), (d, 1, 7, "c1", "A"), (d, -1, -7, "c1", "A")]
+    rows += [(d, 1, None, None, "B"), (None, 4, 12, "c2", None), (d, 3, 30, "c3", "A")]
+    rows += [(d, 1, i, f"c{i}", "C") for i in range(200)]
+    sales = spark.createDataFrame(
+        rows,
+        "transaction_date date, quantity int, total_price int, customer_key string, item_category string",
+    )
+    approx = {(r[0], r[1]): r[2] for r in analytics.approx_customers(sales).collect()}
+    assert approx == {(d, "A"): 3, (d, "B"): 0, (None, None): 1, (d, "C"): 200}
+
+    q = {r["item_category"]: r for r in analytics.line_value_quantiles(sales).collect()}
+    assert "B" not in q
+    assert q["A"]["lines"] == 7 and q["A"]["p50"] == 10 and q["A"]["p99"] == 30
+    assert q["C"]["p50"] == 99 and q["C"]["p90"] == 179
+
+    fact = spark.createDataFrame(
+        [("p", "c", "t", k, "s", qty, "u", 1, 1) for k, qty in
+         [("i1", 5), ("i1", 5), ("i2", 3), (None, 100), ("i3", None), ("i4", -2), ("i2", 8)]],
+        schemas.FCT_TRANSACTIONS,
+    )
+    top = [tuple(r) for r in analytics.top_units(fact, 3).collect()]
+    assert top == [("i2", 11), ("i1", 10), ("i4", -2)]
