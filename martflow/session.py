@@ -8,10 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it has at most this many rows. Larger
-# sides fall back to a shuffled (sort-merge) join, so the broadcast never grows
-# with the data.
+# A dimension side is broadcast only when it has at most this many rows and its
+# data (measured, not estimated) is at most this many bytes. Larger sides fall
+# back to a shuffled (sort-merge) join, so the broadcast never grows with the data.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,16 +49,55 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows
-    (default ``BROADCAST_MAX_ROWS``).
+# Width in bytes of fixed-width column types.
+_FIXED_WIDTH = {
+    "boolean": 1,
+    "byte": 1,
+    "short": 2,
+    "integer": 4,
+    "float": 4,
+    "date": 4,
+    "long": 8,
+    "double": 8,
+    "timestamp": 8,
+    "timestamp_ntz": 8,
+    "decimal": 16,
+}
 
-    The check reads at most ``max_rows + 1`` rows per partition. Beyond the
-    bound the frame is returned unmarked and Spark plans a shuffled join, with
-    AQE free to split skewed partitions.
+
+def _row_bytes(df: DataFrame) -> F.Column:
+    """Bytes of one row: text and binary by their encoded length, nested
+    values by the length of their JSON form, other types by their width."""
+    sizes = []
+    for field in df.schema.fields:
+        name, col = field.dataType.typeName(), F.col(field.name)
+        if name in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(col), F.lit(0)) + F.lit(8))
+        elif name in ("array", "map", "struct"):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(col)), F.lit(0)) + F.lit(8))
+        else:
+            sizes.append(F.lit(_FIXED_WIDTH.get(name, 16)))
+    return sum(sizes, F.lit(0)).cast("bigint")
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and
+    at most ``max_bytes`` bytes of data (defaults ``BROADCAST_MAX_ROWS`` and
+    ``BROADCAST_MAX_BYTES``).
+
+    One aggregate over at most ``max_rows + 1`` rows measures both. Beyond
+    either bound the frame is returned unmarked and Spark plans a shuffled
+    join, with AQE free to split skewed partitions.
     """
     if max_rows is None:
         max_rows = BROADCAST_MAX_ROWS
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if max_bytes is None:
+        max_bytes = BROADCAST_MAX_BYTES
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))
+    ).first()
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df

@@ -75,6 +75,14 @@ def test_bounded_broadcast_falls_back_beyond_bound(spark):
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
 
 
+def test_bounded_broadcast_checks_bytes_too(spark):
+    wide = spark.range(100).selectExpr("id", "repeat('x', 1000) AS text")
+    unhinted = spark.range(1000).join(bounded_broadcast(wide, max_rows=1000, max_bytes=50_000), "id")
+    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()
+    hinted = spark.range(1000).join(bounded_broadcast(wide, max_rows=1000, max_bytes=200_000), "id")
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+
+
 def test_work_dirs_live_under_the_checkpoint_dir(spark):
     root = shared_dir(spark)
     assert new_work_dir(spark, "x").startswith(root.rstrip("/"))
