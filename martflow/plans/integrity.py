@@ -8,6 +8,7 @@ from martflow import schemas
 from martflow.operators import integrity
 from martflow.plans.summary import DAILY_SUMMARY_SQL, SALES_PROJECTION_SQL
 from martflow.session import new_work_dir
+from martflow.sources.fs import exists
 from martflow.sources.tables import read_table, read_tables
 
 DIMENSIONS = ("dim_item", "dim_time", "dim_customer", "dim_payment", "dim_store")
@@ -65,7 +66,10 @@ def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     write partitioned by status), and return the quarantine with reasons."""
     path = f"{new_work_dir(spark, 'quarantine')}/fct_transactions"
     fact = read_table(spark, tables_dir, "fct_transactions")
-    integrity.split_by_rules(fact).write.partitionBy("status").mode("overwrite").parquet(path)
+    split = integrity.split_by_rules(fact)
+    split.write.partitionBy("status").mode("overwrite").parquet(path)
+    if not exists(spark, f"{path}/status=quarantine"):
+        return spark.createDataFrame([], split.drop("status").schema)
     return spark.read.parquet(f"{path}/status=quarantine")
 
 

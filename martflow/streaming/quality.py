@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martflow import schemas
 from martflow.operators import quality
+from martflow.sources.fs import exists
 
 FACT_ROW_RULES = quality.TableRules(
     columns=quality.RETAIL_RULES["fct_transactions"].columns,
@@ -46,4 +48,8 @@ class StreamingScores:
         return writer.start()
 
     def current(self) -> DataFrame:
+        """The latest scores; before any line arrives, the scores of no rows (0)."""
+        if not exists(self.spark, self.scores):
+            empty = self.spark.createDataFrame([], schemas.FCT_TRANSACTIONS)
+            return quality.profile_table(empty, self.table, FACT_ROW_RULES)
         return self.spark.read.parquet(self.scores)

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martflow import schemas
 from martflow.operators.integrity import split_by_rules
+from martflow.sources.fs import exists
 
 
 class StreamingQuarantine:
@@ -34,6 +36,9 @@ class StreamingQuarantine:
         return writer.start()
 
     def _read(self, status: str) -> DataFrame:
+        if not exists(self.spark, self.lines):
+            empty = self.spark.createDataFrame([], schemas.FCT_TRANSACTIONS)
+            return empty.withColumn("reasons", F.array().cast("array<string>"))
         rows = self.spark.read.parquet(self.lines)
         return rows.where(F.col("status") == status).drop("status", "batch_id")
 

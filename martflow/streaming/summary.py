@@ -23,6 +23,9 @@ from martflow.operators.star import distinct_customers, project_sales
 from martflow.sources.fs import exists, is_complete
 
 GROUP = ("transaction_date", "item_category")
+PARTIAL_SCHEMA = (
+    "transaction_date date, item_category string, customer_key string, value bigint, goods bigint"
+)
 
 
 class StreamingSummary:
@@ -70,6 +73,8 @@ class StreamingSummary:
     def _live_partials(self) -> DataFrame:
         """Per (day, category, customer) partial sums still to be combined:
         the latest compaction plus the batches after it."""
+        if not exists(self.spark, self.partials):
+            return self.spark.createDataFrame([], PARTIAL_SCHEMA)
         partials = self.spark.read.parquet(self.partials)
         upto = self._latest_compaction()
         if upto is None:
@@ -82,6 +87,8 @@ class StreamingSummary:
         """Fold all batches written so far into one partial table. Run it
         while the stream is stopped (between triggers of an available-now
         job); returns the last batch id folded in."""
+        if not exists(self.spark, self.partials):
+            return -1
         last = self.spark.read.parquet(self.partials).agg(F.max("batch_id")).first()[0]
         if last == self._latest_compaction():
             return int(last)

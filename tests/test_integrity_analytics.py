@@ -180,3 +180,11 @@ def test_approximate_jobs_on_small_odd_rows(spark):
     )
     top = [tuple(r) for r in analytics.top_units(fact, 3).collect()]
     assert top == [("i2", 11), ("i1", 10), ("i4", -2)]
+
+
+def test_quarantine_job_on_clean_lines(spark, scratch):
+    clean = spark.createDataFrame([("p", "c", "t", "i", "s", 1, "u", 2, 2)], schemas.FCT_TRANSACTIONS)
+    clean.write.parquet(os.path.join(scratch, "fct_transactions.parquet"))
+    got = integrity_jobs.quarantined_lines(spark, scratch)
+    assert got.count() == 0
+    assert got.columns == list(schemas.FCT_TRANSACTIONS.names) + ["reasons"]

@@ -122,3 +122,24 @@ def test_streaming_jobs_match_sql(spark, sf001):
 
     for job, sql in STREAM_SQL_CASES:
         assert_same_rows(job(spark, sf001), duckdb_rows(sql, sf001))
+
+
+def test_streams_before_any_line_arrives(spark, sf0001, scratch):
+    from martflow.streaming.quarantine import StreamingQuarantine
+    from martflow.streaming.quality import StreamingScores
+
+    t = _tables(spark, sf0001)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    source = stream_folder(spark, landing, schemas.FCT_TRANSACTIONS)
+    summary_job = StreamingSummary(spark, f"{scratch}/summary")
+    summary_job.start(source, t["dim_item"], t["dim_time"]).awaitTermination()
+    assert summary_job.current().count() == 0
+    assert summary_job.compact() == -1
+    quarantine_job = StreamingQuarantine(spark, f"{scratch}/quarantine")
+    quarantine_job.start(source).awaitTermination()
+    assert quarantine_job.quarantined().count() == 0
+    assert "reasons" in quarantine_job.quarantined().columns
+    scores_job = StreamingScores(spark, f"{scratch}/scores")
+    scores_job.start(source).awaitTermination()
+    assert {r["value"] for r in scores_job.current().collect()} == {0.0}
