@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martflow import schemas
 from martflow.operators.latest import latest_per_key
 from martflow.session import shared_dir
+from martflow.sources.fs import exists, is_complete
 from martflow.sources.warehouse import conform, key_ordered
 
 
@@ -28,10 +29,11 @@ class StreamingUpsert:
         self.checkpoint = f"{self.root}/checkpoint"
 
     def _read_production(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(schemas.SINK_SUMMARY).parquet(self.production)
-        except Exception:
+        if not exists(self.spark, self.production):
             return self.spark.createDataFrame([], schemas.SINK_SUMMARY)
+        if not is_complete(self.spark, self.production):
+            return self.rebuild()
+        return self.spark.read.schema(schemas.SINK_SUMMARY).parquet(self.production)
 
     def _store(self, rows: DataFrame) -> None:
         shared_dir(self.spark)
@@ -54,9 +56,11 @@ class StreamingUpsert:
 
     def rebuild(self) -> DataFrame:
         """Production recomputed from every logged batch."""
+        if not exists(self.spark, self.log):
+            return self.spark.createDataFrame([], schemas.SINK_SUMMARY)
         logged = self.spark.read.schema(schemas.SINK_SUMMARY).parquet(self.log)
         self._store(latest_per_key(logged))
-        return self.current()
+        return self.spark.read.schema(schemas.SINK_SUMMARY).parquet(self.production)
 
     def current(self) -> DataFrame:
         return self._read_production()

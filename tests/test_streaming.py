@@ -143,3 +143,19 @@ def test_streams_before_any_line_arrives(spark, sf0001, scratch):
     scores_job = StreamingScores(spark, f"{scratch}/scores")
     scores_job.start(source).awaitTermination()
     assert {r["value"] for r in scores_job.current().collect()} == {0.0}
+
+
+def test_upsert_stream_rebuilds_after_interrupted_write(spark, scratch):
+    import datetime
+
+    d = datetime.date(2024, 1, 1)
+    folder = f"{scratch}/loads"
+    spark.createDataFrame([(d, "A", 10.0, 1, 1, 200, 1)], schemas.SINK_SUMMARY).write.parquet(f"{folder}/a")
+    job = StreamingUpsert(spark, f"{scratch}/job")
+    assert job.rebuild().count() == 0
+    job.start(stream_folder(spark, f"{folder}/*", schemas.SINK_SUMMARY)).awaitTermination()
+    # Simulate a production write that died midway: its commit marker is gone.
+    os.remove(f"{job.production}/_SUCCESS")
+    spark.createDataFrame([(d, "B", 5.0, 1, 1, 300, 2)], schemas.SINK_SUMMARY).write.parquet(f"{folder}/b")
+    job.start(stream_folder(spark, f"{folder}/*", schemas.SINK_SUMMARY)).awaitTermination()
+    assert sorted(r["item_category"] for r in job.current().collect()) == ["A", "B"]
