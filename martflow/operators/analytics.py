@@ -133,7 +133,12 @@ def outlier_days(
 ) -> DataFrame:
     """Category-days whose revenue is more than ``threshold`` population
     standard deviations from the mean of that category's rows on the
-    ``lookback_days`` preceding calendar days (at least ``min_rows`` of them)."""
+    ``lookback_days`` preceding calendar days (at least ``min_rows`` of them).
+
+    The baseline comes from exact window sums: the mean is ``sum / n`` and
+    the variance ``(n * sum of squares - sum ** 2) / n ** 2``, with the
+    numerator in exact decimal arithmetic. The result does not depend on the
+    order in which rows are added."""
     rows = summary.where(
         F.col("transaction_date").isNotNull()
         & F.col("item_category").isNotNull()
@@ -141,20 +146,29 @@ def outlier_days(
     )
     frame = Window.partitionBy("item_category").orderBy(_day_number()).rangeBetween(-lookback_days, -1)
     value = F.col("total_transaction_value")
+    exact = value.cast("decimal(38,0)")
     scored = rows.select(
         "item_category",
         "transaction_date",
         value.alias("value"),
         F.count(value).over(frame).alias("_n"),
-        F.avg(value.cast("double")).over(frame).alias("baseline_mean"),
-        F.stddev_pop(value.cast("double")).over(frame).alias("baseline_std"),
+        F.sum(value).over(frame).alias("_s"),
+        F.sum(exact * exact).over(frame).alias("_ss"),
+    )
+    n = F.col("_n").cast("decimal(38,0)")
+    spread = (n * F.col("_ss") - F.col("_s").cast("decimal(38,0)") * F.col("_s").cast("decimal(38,0)")).cast(
+        "double"
+    )
+    mean = F.col("_s").cast("double") / F.col("_n").cast("double")
+    std = F.sqrt(spread / (F.col("_n").cast("double") * F.col("_n").cast("double")))
+    baseline = scored.where(F.col("_n") >= min_rows).select(
+        "item_category", "transaction_date", "value", mean.alias("baseline_mean"), std.alias("baseline_std")
     )
     z = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_std")
     return (
-        scored.where((F.col("_n") >= min_rows) & (F.col("baseline_std") > 0))
+        baseline.where(F.col("baseline_std") > 0)
         .withColumn("z", z)
         .where(F.abs(F.col("z")) > threshold)
-        .drop("_n")
     )
 
 

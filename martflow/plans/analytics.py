@@ -175,13 +175,18 @@ WITH s AS (SELECT * FROM ({DAILY_SUMMARY_SQL})
              AND total_transaction_value IS NOT NULL),
 b AS (
   SELECT a.item_category, a.transaction_date, a.total_transaction_value AS value,
-         count(p.total_transaction_value) AS n, avg(p.total_transaction_value::DOUBLE) AS baseline_mean,
-         stddev_pop(p.total_transaction_value::DOUBLE) AS baseline_std
+         count(p.total_transaction_value) AS n, sum(p.total_transaction_value) AS sx,
+         sum(p.total_transaction_value::HUGEINT * p.total_transaction_value) AS sxx
   FROM s a LEFT JOIN s p ON p.item_category = a.item_category
    AND p.transaction_date BETWEEN a.transaction_date - 28 AND a.transaction_date - 1
   GROUP BY 1, 2, 3
+), m AS (
+  SELECT item_category, transaction_date, value,
+         sx::DOUBLE / n::DOUBLE AS baseline_mean,
+         sqrt((n::HUGEINT * sxx - sx::HUGEINT * sx)::DOUBLE / (n::DOUBLE * n::DOUBLE)) AS baseline_std
+  FROM b WHERE n >= 14
 )
 SELECT item_category, transaction_date, value, baseline_mean, baseline_std,
        (value - baseline_mean) / baseline_std AS z
-FROM b WHERE n >= 14 AND baseline_std > 0 AND abs((value - baseline_mean) / baseline_std) > 3
+FROM m WHERE baseline_std > 0 AND abs((value - baseline_mean) / baseline_std) > 3
 """
