@@ -190,3 +190,10 @@ SELECT item_category, transaction_date, value, baseline_mean, baseline_std,
        (value - baseline_mean) / baseline_std AS z
 FROM m WHERE baseline_std > 0 AND abs((value - baseline_mean) / baseline_std) > 3
 """
+
+# The unit totals are exact, so the result is the exact top 20 (ties by key).
+TOP_UNIT_ITEMS_SQL = """
+SELECT item_key, sum(quantity)::BIGINT AS units_estimate FROM fct_transactions
+WHERE item_key IS NOT NULL GROUP BY item_key HAVING sum(quantity) IS NOT NULL
+ORDER BY units_estimate DESC, item_key ASC LIMIT 20
+"""

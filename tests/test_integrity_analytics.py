@@ -25,6 +25,7 @@ ORACLE_CASES = [
     (analytics_jobs.daily_by_payment_type, analytics_jobs.DAILY_BY_PAYMENT_TYPE_SQL),
     (analytics_jobs.customer_totals, analytics_jobs.CUSTOMER_TOTALS_SQL),
     (analytics_jobs.top_revenue_items, analytics_jobs.TOP_REVENUE_ITEMS_SQL),
+    (analytics_jobs.top_unit_items, analytics_jobs.TOP_UNIT_ITEMS_SQL),
     (analytics_jobs.leading_categories_per_day, analytics_jobs.LEADING_CATEGORIES_PER_DAY_SQL),
     (analytics_jobs.category_moving_average, analytics_jobs.CATEGORY_MOVING_AVERAGE_SQL),
     (analytics_jobs.monthly_category_rollup, analytics_jobs.MONTHLY_CATEGORY_ROLLUP_SQL),
