@@ -185,3 +185,26 @@ def contact_profile(customers: DataFrame) -> DataFrame:
         for name, _ in checks
     ]
     return counts.select(F.inline(F.array(*entries)))
+
+
+def payment_type_variants(dim_payment: DataFrame, fact: DataFrame) -> DataFrame:
+    """Raw payment types that fold into the same normalised type (outer
+    spaces trimmed, lower case), with the payment methods and sale lines
+    carrying each raw spelling. Only types with two or more spellings are
+    returned. Lines are counted per payment key first, so the join sees one
+    row per key."""
+    normalised = F.lower(F.trim(F.col("trans_type"), F.lit(" ")))
+    methods = dim_payment.where(F.col("trans_type").isNotNull()).select(
+        "payment_key", "trans_type", normalised.alias("payment_type")
+    )
+    lines = fact.groupBy("payment_key").agg(F.count(F.lit(1)).alias("_lines"))
+    per_spelling = (
+        methods.join(lines, "payment_key", "left")
+        .groupBy("payment_type", "trans_type")
+        .agg(
+            F.count(F.lit(1)).alias("methods"),
+            F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+        )
+    )
+    spellings = per_spelling.groupBy("payment_type").agg(F.count(F.lit(1)).alias("_spellings"))
+    return per_spelling.join(spellings, "payment_type").where(F.col("_spellings") >= 2).drop("_spellings")

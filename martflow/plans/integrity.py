@@ -201,3 +201,24 @@ FROM t, (VALUES ('missing_contact'), ('several_numbers'), ('shared_contact'), ('
                                WHEN 'dashed_nid' THEN t.dashed_nid
                                ELSE t.nid_not_13_digits END AS cnt)
 """
+
+
+def payment_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment types stored under several spellings, with methods and lines per spelling."""
+    t = read_tables(spark, tables_dir, ("dim_payment", "fct_transactions"))
+    return integrity.payment_type_variants(t["dim_payment"], t["fct_transactions"])
+
+
+PAYMENT_TYPE_VARIANTS_SQL = """
+WITH m AS (
+  SELECT payment_key, trans_type, lower(trim(trans_type, ' ')) AS payment_type
+  FROM dim_payment WHERE trans_type IS NOT NULL
+), l AS (SELECT payment_key, count(*) AS n FROM fct_transactions GROUP BY payment_key),
+s AS (
+  SELECT payment_type, trans_type, count(*)::BIGINT AS methods, coalesce(sum(l.n), 0)::BIGINT AS lines
+  FROM m LEFT JOIN l ON m.payment_key = l.payment_key
+  GROUP BY payment_type, trans_type
+)
+SELECT * FROM s
+WHERE payment_type IN (SELECT payment_type FROM s GROUP BY payment_type HAVING count(*) >= 2)
+"""

@@ -32,6 +32,7 @@ ORACLE_CASES = [
     (analytics_jobs.category_outlier_days, analytics_jobs.CATEGORY_OUTLIER_DAYS_SQL),
     (integrity_jobs.price_mismatch_lines, integrity_jobs.PRICE_MISMATCH_LINES_SQL),
     (integrity_jobs.customer_contact_profile, integrity_jobs.CUSTOMER_CONTACT_PROFILE_SQL),
+    (integrity_jobs.payment_type_variants, integrity_jobs.PAYMENT_TYPE_VARIANTS_SQL),
 ]
 
 
