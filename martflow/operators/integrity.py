@@ -208,3 +208,25 @@ def payment_type_variants(dim_payment: DataFrame, fact: DataFrame) -> DataFrame:
     )
     spellings = per_spelling.groupBy("payment_type").agg(F.count(F.lit(1)).alias("_spellings"))
     return per_spelling.join(spellings, "payment_type").where(F.col("_spellings") >= 2).drop("_spellings")
+
+
+def unit_mismatches(fact: DataFrame, dim_item: DataFrame) -> DataFrame:
+    """Per cleaned category (NULL a group): sale lines whose free-text unit
+    is missing, equals the item's unit (outer spaces and case ignored),
+    differs from it, or has no item unit to compare with. A duplicated item
+    key repeats the line, as in the summary's join."""
+    items = dim_item.select(
+        "item_key",
+        clean_category("desc").alias("item_category"),
+        F.lower(F.trim(F.col("unit"), F.lit(" "))).alias("_item_unit"),
+    )
+    lines = fact.select("item_key", F.lower(F.trim(F.col("unit"), F.lit(" "))).alias("_unit")).join(
+        bounded_broadcast(items), "item_key", "left"
+    )
+    return lines.groupBy("item_category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_unit").isNull()).alias("missing_unit"),
+        F.count_if(F.col("_unit") == F.col("_item_unit")).alias("same_unit"),
+        F.count_if(F.col("_unit") != F.col("_item_unit")).alias("other_unit"),
+        F.count_if(F.col("_unit").isNotNull() & F.col("_item_unit").isNull()).alias("no_item_unit"),
+    )

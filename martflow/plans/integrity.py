@@ -222,3 +222,24 @@ s AS (
 SELECT * FROM s
 WHERE payment_type IN (SELECT payment_type FROM s GROUP BY payment_type HAVING count(*) >= 2)
 """
+
+
+def unit_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, sale lines whose unit text matches, differs from or lacks the item's unit."""
+    t = read_tables(spark, tables_dir, ("fct_transactions", "dim_item"))
+    return integrity.unit_mismatches(t["fct_transactions"], t["dim_item"])
+
+
+UNIT_MISMATCH_LINES_SQL = """
+WITH l AS (
+  SELECT replace(regexp_replace(trim(i."desc", ' '), '(?s)^[a-z]. ', ''), ' - ', ' ') AS item_category,
+         lower(trim(f.unit, ' ')) AS u, lower(trim(i.unit, ' ')) AS iu
+  FROM fct_transactions f LEFT JOIN dim_item i ON f.item_key = i.item_key
+)
+SELECT item_category, count(*)::BIGINT AS lines,
+       (count(*) FILTER (WHERE u IS NULL))::BIGINT AS missing_unit,
+       (count(*) FILTER (WHERE u = iu))::BIGINT AS same_unit,
+       (count(*) FILTER (WHERE u <> iu))::BIGINT AS other_unit,
+       (count(*) FILTER (WHERE u IS NOT NULL AND iu IS NULL))::BIGINT AS no_item_unit
+FROM l GROUP BY item_category
+"""

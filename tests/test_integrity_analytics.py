@@ -33,6 +33,7 @@ ORACLE_CASES = [
     (integrity_jobs.price_mismatch_lines, integrity_jobs.PRICE_MISMATCH_LINES_SQL),
     (integrity_jobs.customer_contact_profile, integrity_jobs.CUSTOMER_CONTACT_PROFILE_SQL),
     (integrity_jobs.payment_type_variants, integrity_jobs.PAYMENT_TYPE_VARIANTS_SQL),
+    (integrity_jobs.unit_mismatch_lines, integrity_jobs.UNIT_MISMATCH_LINES_SQL),
 ]
 
 
