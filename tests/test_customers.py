@@ -163,3 +163,16 @@ def test_segments_on_small_odd_rows(spark):
     assert (got["c2"]["frequency"], got["c2"]["recency_days"]) == (1, 0)
     assert got["c3"]["frequency"] == 0 and got["c3"]["recency_days"] is None and got["c3"]["monetary"] == 9
     assert got["c9"]["segment"] == segments.NO_PURCHASE_SEGMENT
+
+
+def test_identity_groups_converge_on_a_long_chain(spark):
+    # Made-up records: each customer shares a number with the next, and the
+    # smallest key sits at the far end, so its label must cross the whole chain.
+    n = 400
+    rows = []
+    for i in range(n):
+        key = f"C{n - i:05d}"
+        rows += [(key, f"{i:06d}", None), (key, f"{i + 1:06d}", None)]
+    df = spark.createDataFrame(rows, "customer_key string, contact_no string, nid string")
+    got = identity.connected_groups(df).collect()
+    assert {(r["group_key"], r["group_size"]) for r in got} == {("C00001", n)}
