@@ -1,14 +1,9 @@
-"""Customer identity groups: connected components of customer keys linked by
-a shared contact number or national id.
+"""Customer identity groups: customer keys that belong together because they
+share a contact number or national id, directly or through other customers.
 
-The graph is bipartite (customer key -- identifier), so no pairs of keys are
-ever emitted, even when thousands of keys share one number. Components are
-found by min-label propagation with shortcutting: each round, every
-identifier takes the smallest label of its keys, every key the smallest
-label of its identifiers, and every key then jumps to its label's label.
-Rounds repeat until no label changes; each round's labels are checkpointed
-to the shared folder, which bounds the plan's lineage and lets a round
-survive the loss of an executor.
+The graph links customer keys to identifiers, so no pairs of keys are ever
+emitted, even when thousands of keys share one number. Groups are its connected
+components, found in a logarithmic number of rounds however long the chains are.
 """
 
 from __future__ import annotations
@@ -16,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.session import shared_dir
-
-MAX_ROUNDS = 64
+from martflow.operators.components import connected_components
+from martflow.session import staged
 
 
 def digits_only(c: str) -> F.Column:
@@ -41,47 +35,27 @@ def identity_links(customers: DataFrame, fields=("contact_no", "nid")) -> DataFr
     return edges.where(F.col("ident").isNotNull()).distinct()
 
 
-def connected_groups(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_groups(customers: DataFrame) -> DataFrame:
     """One row per distinct non-NULL customer_key: ``group_key`` (smallest key
     of its component) and ``group_size`` (distinct keys in it)."""
-    spark = customers.sparkSession
-    shared_dir(spark)
-    edges = identity_links(customers).checkpoint(eager=True)
-    labels = (
-        customers.where(F.col("customer_key").isNotNull())
-        .select("customer_key")
-        .distinct()
-        .withColumn("label", F.col("customer_key"))
-        .checkpoint(eager=True)
+    # Keys sort before identifiers, so the smallest node of a component is a key.
+    linked = connected_components(
+        identity_links(customers).select(
+            F.concat(F.lit("0"), "customer_key").alias("key_node"),
+            F.concat(F.lit("1"), "ident").alias("ident_node"),
+        ),
+        "key_node",
+        "ident_node",
+    )
+    groups = linked.where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("customer_key"), F.expr("substring(component, 2)").alias("group_key")
     )
-    for _ in range(max_rounds):
-        ident_label = (
-            edges.join(labels, "customer_key").groupBy("ident").agg(F.min("label").alias("ident_label"))
-        )
-        via_ident = (
-            edges.join(ident_label, "ident").groupBy("customer_key").agg(F.min("ident_label").alias("via"))
-        )
-        stepped = labels.join(via_ident, "customer_key", "left").select(
-            "customer_key", F.least("label", "via").alias("label")
-        )
-        jump = stepped.select(F.col("customer_key").alias("label"), F.col("label").alias("jumped"))
-        shortcut = stepped.join(jump, "label", "left").select(
-            "customer_key", F.least("label", "jumped").alias("label")
-        )
-        new_labels = shortcut.checkpoint(eager=True)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "customer_key")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "customer_key", F.col("label").alias("group_key"), "group_size"
+    keys = customers.where(F.col("customer_key").isNotNull()).select("customer_key").distinct()
+    labels = staged(
+        keys.join(groups, "customer_key", "left").select(
+            "customer_key", F.coalesce("group_key", "customer_key").alias("group_key")
+        ),
+        "identity-groups",
     )
+    sizes = staged(labels.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size")), "identity-sizes")
+    return labels.join(sizes, "group_key").select("customer_key", "group_key", "group_size")

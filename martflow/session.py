@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     The folder is the one the cluster names in ``spark.checkpoint.dir``, so every
     executor sees it and it survives executor loss. A local session without the
-    setting gets a fresh temporary folder; a cluster session without it is an
-    error, because a machine-local folder is not visible to other executors.
+    setting uses a fresh folder under its warehouse location; a cluster session
+    without it is an error, because that location may not be shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,7 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/martflow-work/{uuid.uuid4().hex[:12]}")
     return sc.getCheckpointDir()
 
 
@@ -49,6 +49,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
+
+    Later steps reuse the rows without recomputing them, a lost executor costs
+    only a re-read, and joins see a plain scan, whose skewed partitions Spark
+    can split. An empty table keeps its schema.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # Width in bytes of fixed-width column types.
 _FIXED_WIDTH = {
     "boolean": 1,
@@ -87,15 +100,15 @@ def bounded_broadcast(
     at most ``max_bytes`` bytes of data (defaults ``BROADCAST_MAX_ROWS`` and
     ``BROADCAST_MAX_BYTES``).
 
-    One aggregate over at most ``max_rows + 1`` rows measures both. Beyond
-    either bound the frame is returned unmarked and Spark plans a shuffled
-    join, with AQE free to split skewed partitions.
+    One aggregate measures both: every partition sends a single partial row.
+    Beyond either bound the frame is returned unmarked and Spark plans a
+    shuffled join, with AQE free to split skewed partitions.
     """
     if max_rows is None:
         max_rows = BROADCAST_MAX_ROWS
     if max_bytes is None:
         max_bytes = BROADCAST_MAX_BYTES
-    rows, size = df.limit(max_rows + 1).agg(
+    rows, size = df.agg(
         F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))
     ).first()
     if rows <= max_rows and size <= max_bytes:
