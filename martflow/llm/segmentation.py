@@ -195,7 +195,9 @@ def segment(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarr
     place = np.arange(len(codes)) - first
     uniform = (mixed(np.repeat(keys, sizes), place.astype(np.uint64)) >> np.uint64(11)) / float(1 << 53)
     space = codes == 32
-    matched = np.where(space, np.uint64(ord(SPACE)), np.where(codes == ord(SPACE), np.uint64(0), codes))
+    # The sign for spaces and NUL match no piece when they stand in the text.
+    unmatched = (codes == ord(SPACE)) | (codes == 0)
+    matched = np.where(space, np.uint64(ord(SPACE)), np.where(unmatched, np.uint64(0x110000), codes))
     begins = np.flatnonzero((place == 0) | (space & ~np.concatenate(([False], space[:-1]))))
     sizes_of_units = np.diff(np.append(begins, len(codes)))
     long = np.flatnonzero(sizes_of_units > MAX_UNIT)
