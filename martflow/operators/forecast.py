@@ -1,11 +1,11 @@
 """Daily revenue forecast per item category from the daily summary history.
 
-Model, per category: a linear trend fitted by least squares over the last
-``fit_days`` days of a gap-filled daily series (missing days are 0 revenue),
-plus a day-of-week effect equal to the mean residual of that weekday. Every
-fit is a grouped aggregate (``regr_slope`` / ``regr_intercept``, then
-``avg`` per weekday), so the work is spread by category and the series of
-one category is never gathered into one task beyond its day count.
+Model, per category: a linear trend fitted by weighted least squares over the
+whole gap-filled daily series (missing days are 0 revenue), plus a day-of-week
+effect equal to the weighted mean residual of that weekday. A day's weight
+halves every ``half_life_days`` days, so that recent days count more and older
+ones still count. Every fit is a grouped aggregate of weighted sums, so the work
+is spread by category and no series is gathered into one task.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.session import shared_dir
+from martflow.session import staged
 
 HORIZON_DAYS = 14
-FIT_DAYS = 112
+HALF_LIFE_DAYS = 42
 
 
 def daily_series(summary: DataFrame, last_day=None) -> DataFrame:
@@ -43,38 +43,49 @@ def daily_series(summary: DataFrame, last_day=None) -> DataFrame:
 
 
 def forecast(
-    summary: DataFrame, horizon_days: int = HORIZON_DAYS, fit_days: int = FIT_DAYS
+    summary: DataFrame, horizon_days: int = HORIZON_DAYS, half_life_days: int = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Forecast revenue for the ``horizon_days`` days after the data:
     ``item_category, forecast_date, forecast_value, fitted_days``."""
-    shared_dir(summary.sparkSession)
-    summary = summary.checkpoint(eager=True)
+    return _forecast(staged(summary, "forecast-summary"), horizon_days, half_life_days)
+
+
+def _forecast(summary: DataFrame, horizon_days: int, half_life_days: int) -> DataFrame:
     last_day = (
         summary.where(F.col("transaction_date").isNotNull()).agg(F.max("transaction_date")).first()[0]
     )
     if last_day is None:
         raise ValueError("the summary has no dated rows to learn from")
-    series = daily_series(summary, last_day)
-    t = F.unix_date("transaction_date").cast("double")
-    recent = series.where(F.col("transaction_date") > F.date_sub(F.lit(last_day).cast("date"), fit_days)).withColumn(
-        "t", t
-    )
-    trend = recent.groupBy("item_category").agg(
-        F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("slope"),
-        F.regr_intercept("y", "t").alias("intercept"),
-        F.avg("y").alias("mean_y"),
+    # Days count from the last one, so the newest day has t = 0 and weight 1.
+    t = F.date_diff("transaction_date", F.lit(last_day).cast("date")).cast("double")
+    series = daily_series(summary, last_day).withColumn("t", t).withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life_days))
+    w, y = F.col("w"), F.col("y")
+    sums = series.groupBy("item_category").agg(
+        F.sum(w).alias("sw"),
+        F.sum(w * F.col("t")).alias("st"),
+        F.sum(w * y).alias("sy"),
+        F.sum(w * F.col("t") * F.col("t")).alias("stt"),
+        F.sum(w * F.col("t") * y).alias("sty"),
         F.count(F.lit(1)).alias("fitted_days"),
     )
-    trend = trend.withColumn("intercept", F.coalesce("intercept", F.col("mean_y")))
+    spread = F.col("sw") * F.col("stt") - F.col("st") * F.col("st")
+    slope = F.when(F.col("fitted_days") > 1, (F.col("sw") * F.col("sty") - F.col("st") * F.col("sy")) / spread).otherwise(0.0)
+    trend = sums.withColumn("slope", slope).select(
+        "item_category",
+        "slope",
+        ((F.col("sy") - F.col("slope") * F.col("st")) / F.col("sw")).alias("intercept"),
+        "fitted_days",
+    )
     fit = trend.withColumnRenamed("item_category", "_cat")
-    residual = recent.join(fit, recent["item_category"].eqNullSafe(fit["_cat"])).select(
+    residual = series.join(fit, series["item_category"].eqNullSafe(fit["_cat"])).select(
         "item_category",
         F.dayofweek("transaction_date").alias("dow"),
-        (F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("r"),
+        "w",
+        (y - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("r"),
     )
     weekday = (
         residual.groupBy("item_category", "dow")
-        .agg(F.avg("r").alias("effect"))
+        .agg((F.sum(w * F.col("r")) / F.sum(w)).alias("effect"))
         .withColumnRenamed("item_category", "_wcat")
         .withColumnRenamed("dow", "_wdow")
     )
@@ -96,7 +107,7 @@ def forecast(
     )
     value = (
         F.col("intercept")
-        + F.col("slope") * F.unix_date("forecast_date").cast("double")
+        + F.col("slope") * F.date_diff("forecast_date", F.lit(last_day).cast("date")).cast("double")
         + F.coalesce(F.col("effect"), F.lit(0.0))
     )
     return joined.select(
@@ -107,19 +118,21 @@ def forecast(
     )
 
 
-def backtest(summary: DataFrame, horizon_days: int = HORIZON_DAYS, fit_days: int = FIT_DAYS) -> DataFrame:
+def backtest(summary: DataFrame, horizon_days: int = HORIZON_DAYS, half_life_days: int = HALF_LIFE_DAYS) -> DataFrame:
     """Held-out accuracy per category: the model is refitted without the last
     ``horizon_days`` days and scored on them. Returns ``item_category``,
     ``backtest_mae`` and ``naive_mae``, the error of repeating the value of
     the same weekday one week earlier."""
-    shared_dir(summary.sparkSession)
-    summary = summary.checkpoint(eager=True)
+    return _backtest(staged(summary, "forecast-summary"), horizon_days, half_life_days)
+
+
+def _backtest(summary: DataFrame, horizon_days: int, half_life_days: int) -> DataFrame:
     dated = summary.where(F.col("transaction_date").isNotNull())
     last_day = dated.agg(F.max("transaction_date")).first()[0]
     if last_day is None:
         raise ValueError("the summary has no dated rows to learn from")
     cutoff = F.date_sub(F.lit(last_day).cast("date"), horizon_days)
-    predicted = forecast(dated.where(F.col("transaction_date") <= cutoff), horizon_days, fit_days)
+    predicted = _forecast(dated.where(F.col("transaction_date") <= cutoff), horizon_days, half_life_days)
     series = daily_series(dated, last_day)
     actual = series.where(F.col("transaction_date") > cutoff).select(
         F.col("item_category").alias("_cat"), F.col("transaction_date").alias("_day"), F.col("y")
@@ -147,11 +160,10 @@ def backtest(summary: DataFrame, horizon_days: int = HORIZON_DAYS, fit_days: int
 
 
 def forecast_with_accuracy(
-    summary: DataFrame, horizon_days: int = HORIZON_DAYS, fit_days: int = FIT_DAYS
+    summary: DataFrame, horizon_days: int = HORIZON_DAYS, half_life_days: int = HALF_LIFE_DAYS
 ) -> DataFrame:
     """The forecast with each category's held-out errors beside it."""
-    shared_dir(summary.sparkSession)
-    summary = summary.checkpoint(eager=True)
-    accuracy = backtest(summary, horizon_days, fit_days).withColumnRenamed("item_category", "_acat")
-    future = forecast(summary, horizon_days, fit_days)
+    summary = staged(summary, "forecast-summary")
+    accuracy = _backtest(summary, horizon_days, half_life_days).withColumnRenamed("item_category", "_acat")
+    future = _forecast(summary, horizon_days, half_life_days)
     return future.join(accuracy, future["item_category"].eqNullSafe(accuracy["_acat"]), "left").drop("_acat")

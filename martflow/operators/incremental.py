@@ -3,7 +3,8 @@
 Distinct customer counts do not add up across batches, so affected days are
 recomputed in full from the fact table, never merged from partial sums. The
 affected days are the dates of the arriving lines' hours (NULL included when
-an arriving line has no usable date); every other day keeps its row as is.
+an arriving line has no usable date); every other day keeps its row as is. Lines
+of other days are filtered out by their hour keys before any join.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.star import hour_dates, project_sales, summarize
-from martflow.session import bounded_broadcast
+from martflow.session import bounded_broadcast, staged
 
 
 def affected_days(arrivals: DataFrame, dim_time: DataFrame) -> DataFrame:
@@ -26,6 +27,19 @@ def affected_days(arrivals: DataFrame, dim_time: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_days(facts: DataFrame, days: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Fact lines that can fall on one of ``days``, found by their hour keys.
+    A NULL day adds the lines whose hour is missing or unknown."""
+    hours = hour_dates(dim_time)
+    on_day = hours["transaction_date"].eqNullSafe(days["_day"])
+    touched = bounded_broadcast(hours.join(days, on_day, "left_semi").select("time_key").distinct())
+    lines = facts.join(touched, "time_key", "left_semi")
+    if days.where(F.col("_day").isNull()).isEmpty():
+        return lines
+    known = bounded_broadcast(hours.select("time_key").distinct())
+    return lines.unionByName(facts.join(known, "time_key", "left_anti"))
+
+
 def refresh_summary(
     summary: DataFrame,
     facts: DataFrame,
@@ -35,8 +49,10 @@ def refresh_summary(
 ) -> DataFrame:
     """``summary`` updated for ``arrivals``: rows of untouched days kept,
     touched days recomputed from ``facts`` (which already hold the arrivals)."""
-    days = bounded_broadcast(affected_days(arrivals, dim_time))
-    sales = project_sales(facts, dim_item, dim_time)
+    days = staged(affected_days(arrivals, dim_time), "affected-days")
+    sales = project_sales(lines_of_days(facts, days, dim_time), dim_item, dim_time)
+    days = bounded_broadcast(days)
     touched = sales.join(days, sales["transaction_date"].eqNullSafe(days["_day"]), "left_semi")
     kept = summary.join(days, summary["transaction_date"].eqNullSafe(days["_day"]), "left_anti")
-    return kept.unionByName(summarize(touched))
+    recomputed = summarize(touched)
+    return kept.unionByName(recomputed.select(*[F.col(f.name).cast(f.dataType) for f in kept.schema.fields]))

@@ -88,39 +88,37 @@ def quarantined(fact: DataFrame) -> DataFrame:
     return with_reasons(fact).where(F.size("reasons") > 0)
 
 
-def split_by_rules(fact: DataFrame) -> DataFrame:
-    """Every line with its reasons and ``status`` (``clean`` or ``quarantine``),
-    ready to be written partitioned by status in a single pass."""
-    return with_reasons(fact).withColumn(
-        "status", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    )
+def clean(fact: DataFrame) -> DataFrame:
+    """Lines that break no row rule, with the fact's own columns."""
+    return with_reasons(fact).where(F.size("reasons") == 0).drop("reasons")
 
 
-def reconcile(fact: DataFrame, dim_item: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Fact totals beside summary totals, and the extra lines the joins add.
+def reconcile(fact: DataFrame, dim_item: DataFrame, dim_time: DataFrame, summary: DataFrame) -> DataFrame:
+    """Fact totals beside the totals of ``summary``, and the extra lines the
+    joins add: 0 with unique dimension keys, and for an empty fact."""
+
+    def copies(dimension: DataFrame, key: str, name: str) -> DataFrame:
+        return bounded_broadcast(
+            dimension.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+        )
 
-    One pass over the fact: each line's join multiplicity is the number of
-    matching item rows times matching hour rows (1 when unmatched), from two
-    small per-key counts. The summary's sums equal the sums of measure times
-    multiplicity, and the joined rows the sum of multiplicities."""
-    item_copies = dim_item.where(F.col("item_key").isNotNull()).groupBy("item_key").agg(
-        F.count(F.lit(1)).alias("_item_copies")
-    )
-    hour_copies = dim_time.where(F.col("time_key").isNotNull()).groupBy("time_key").agg(
-        F.count(F.lit(1)).alias("_hour_copies")
-    )
     lines = (
         fact.select("item_key", "time_key", "quantity", "total_price")
-        .join(bounded_broadcast(item_copies), "item_key", "left")
-        .join(bounded_broadcast(hour_copies), "time_key", "left")
+        .join(copies(dim_item, "item_key", "_items"), "item_key", "left")
+        .join(copies(dim_time, "time_key", "_hours"), "time_key", "left")
     )
-    mult = F.coalesce(F.col("_item_copies"), F.lit(1)) * F.coalesce(F.col("_hour_copies"), F.lit(1))
-    return lines.agg(
+    times = F.coalesce("_items", F.lit(1)) * F.coalesce("_hours", F.lit(1))
+    of_fact = lines.agg(
         F.sum("total_price").alias("fact_value"),
         F.sum("quantity").alias("fact_goods"),
-        F.sum(F.col("total_price") * mult).alias("summary_value"),
-        F.sum(F.col("quantity") * mult).alias("summary_goods"),
-        (F.sum(mult) - F.count(F.lit(1))).alias("extra_lines"),
+        F.coalesce(F.sum(times - 1), F.lit(0)).alias("extra_lines"),
+    )
+    of_summary = summary.agg(
+        F.sum("total_transaction_value").alias("summary_value"), F.sum("total_goods_sold").alias("summary_goods")
+    )
+    # One row each.
+    return of_fact.join(of_summary, F.lit(True)).select(
+        "fact_value", "fact_goods", "summary_value", "summary_goods", "extra_lines"
     )
 
 
@@ -161,21 +159,23 @@ def contact_profile(customers: DataFrame) -> DataFrame:
         F.when(F.length(digits) > 0, digits).alias("_contact"),
         F.when(F.length(nid_digits) > 0, nid_digits).alias("_nid"),
     )
-    owners = (
-        rows.where(F.col("_contact").isNotNull() & F.col("customer_key").isNotNull())
+    # Rows of each number, and whether two customers hold it: its smallest key differs from its largest.
+    shared = (
+        rows.where(F.col("_contact").isNotNull())
         .groupBy("_contact")
-        .agg(F.count_distinct("customer_key").alias("_owners"))
+        .agg(F.count(F.lit(1)).alias("rows"), (F.min("customer_key") != F.max("customer_key")).alias("shared"))
+        .agg(F.coalesce(F.sum(F.when(F.col("shared"), F.col("rows"))), F.lit(0)).alias("shared_contact"))
     )
-    flagged = rows.join(owners, "_contact", "left")
     checks = [
         ("missing_contact", F.col("_contact").isNull()),
         ("several_numbers", F.coalesce(F.col("contact_no").contains(" / "), F.lit(False))),
-        ("shared_contact", F.coalesce(F.col("_owners") > 1, F.lit(False))),
+        ("shared_contact", None),
         ("missing_nid", F.col("_nid").isNull()),
         ("dashed_nid", F.coalesce(F.col("nid").contains("-"), F.lit(False))),
         ("nid_not_13_digits", F.col("_nid").isNotNull() & (F.length("_nid") != 13)),
     ]
-    counts = flagged.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(name) for name, c in checks])
+    own = [F.count_if(c).alias(name) for name, c in checks if c is not None]
+    counts = rows.agg(F.count(F.lit(1)).alias("_n"), *own).join(shared, F.lit(True))  # one row each
     entries = [
         F.struct(
             F.lit(name).alias("check"),

@@ -16,7 +16,7 @@ rule) ever reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,28 @@ def schema_validity(df: DataFrame, rules: TableRules) -> float:
     return 100.0 if set(df.columns) == set(rules.columns) else 0.0
 
 
+def only(rules: dict[str, TableRules], schema=False, not_null=False, positive=False) -> dict[str, TableRules]:
+    """``rules`` reduced to the chosen kinds; tables without any are left out."""
+    kept = {
+        name: replace(
+            r,
+            check_schema=schema and r.check_schema,
+            not_null=r.not_null if not_null else (),
+            positive=r.positive if positive else (),
+        )
+        for name, r in rules.items()
+    }
+    return {name: r for name, r in kept.items() if r.check_schema or r.not_null or r.positive}
+
+
+def schema_scores(tables: dict[str, DataFrame], rules: dict[str, TableRules]) -> DataFrame:
+    """The schema score of every table, from column names alone."""
+    rows = [
+        (name, f"{name}_schema_validity", schema_validity(tables[name], r)) for name, r in rules.items() if r.check_schema
+    ]
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, "table_name string, metric string, value double")
+
+
 def _score(table: str, metric: str, value: Column) -> Column:
     return F.struct(
         F.lit(table).alias("table_name"),

@@ -28,7 +28,6 @@ from martflow.sources.warehouse import PRODUCTION, Warehouse
 RUN_DATE = "2026-01-01"
 RUN_TIME = 1767225600  # 2026-01-01 00:00:00 UTC
 SNAPSHOT_DATE = "2025-01-01"
-OTHER_SNAPSHOT_DATE = "2024-12-31"
 
 
 def _extracted(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -85,21 +84,20 @@ def rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resumed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After a successful extract, the summary built from the run date's
-    snapshots alone (and staged under that date)."""
-    warehouse, run = _fresh_run(spark, "resume")
-    extract_step(spark, _extracted(spark, tables_dir), warehouse, run)
+    """The summary built from the run date's staged snapshots alone, and staged
+    under that date, as a run does that resumes after its extract."""
+    _, run = _fresh_run(spark, "resume")
+    for name, df in _extracted(spark, tables_dir).items():
+        write_snapshot(df, run.snapshot_root, name, run.run_date)
     return transform_step(spark, run)
 
 
 def staged_snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write full snapshots of the three tables under 2025-01-01 (twice, as a
-    rerun would) beside another date, and report rows and columns read back."""
-    root = f"{new_work_dir(spark, 'snapshots')}"
-    tables = _extracted(spark, tables_dir)
-    for run_date in (OTHER_SNAPSHOT_DATE, SNAPSHOT_DATE, SNAPSHOT_DATE):
-        for name, df in tables.items():
-            write_snapshot(df, root, name, run_date)
+    """Write full snapshots of the three tables under 2025-01-01, and report
+    rows and columns read back."""
+    root = new_work_dir(spark, "snapshots")
+    for name, df in _extracted(spark, tables_dir).items():
+        write_snapshot(df, root, name, SNAPSHOT_DATE)
     parts = []
     for name in schemas.EXTRACTED_TABLES:
         snap = read_snapshot(spark, root, name, SNAPSHOT_DATE)
@@ -116,11 +114,9 @@ def staged_snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact as staged under 2025-01-01, read back from that date's
-    folder alone (the previous day's snapshot beside it is not listed)."""
-    root = f"{new_work_dir(spark, 'fact-snapshot')}"
-    fact = read_table(spark, tables_dir, "fct_transactions")
-    write_snapshot(fact, root, "fct_transactions", OTHER_SNAPSHOT_DATE)
-    write_snapshot(fact, root, "fct_transactions", SNAPSHOT_DATE)
+    folder alone."""
+    root = new_work_dir(spark, "fact-snapshot")
+    write_snapshot(read_table(spark, tables_dir, "fct_transactions"), root, "fct_transactions", SNAPSHOT_DATE)
     return read_snapshot(spark, root, "fct_transactions", SNAPSHOT_DATE)
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow import schemas
-from martflow.operators import integrity
+from martflow.operators import integrity, star
 from martflow.plans.summary import DAILY_SUMMARY_SQL, SALES_PROJECTION_SQL
-from martflow.session import new_work_dir
-from martflow.sources.fs import exists
+from martflow.session import new_work_dir, staged
 from martflow.sources.tables import read_table, read_tables
 
 DIMENSIONS = ("dim_item", "dim_time", "dim_customer", "dim_payment", "dim_store")
@@ -62,21 +61,19 @@ def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split sale lines into clean and quarantined tables in one pass (a
-    write partitioned by status), and return the quarantine with reasons."""
-    path = f"{new_work_dir(spark, 'quarantine')}/fct_transactions"
+    """Write the clean sale lines to the staged table and the others, with
+    their reasons, to a table of their own; return the latter."""
+    root = new_work_dir(spark, "quarantine")
     fact = read_table(spark, tables_dir, "fct_transactions")
-    split = integrity.split_by_rules(fact)
-    split.write.partitionBy("status").mode("overwrite").parquet(path)
-    if not exists(spark, f"{path}/status=quarantine"):
-        return spark.createDataFrame([], split.drop("status").schema)
-    return spark.read.parquet(f"{path}/status=quarantine")
+    integrity.clean(fact).write.parquet(f"{root}/fct_transactions")
+    return staged(integrity.quarantined(fact), "quarantined-lines")
 
 
 def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary totals against fact totals, and the lines the joins add."""
     t = read_tables(spark, tables_dir, schemas.EXTRACTED_TABLES)
-    return integrity.reconcile(t["fct_transactions"], t["dim_item"], t["dim_time"])
+    star_tables = t["fct_transactions"], t["dim_item"], t["dim_time"]
+    return integrity.reconcile(*star_tables, star.daily_summary(*star_tables))
 
 
 # ---------------------------------------------------------------------------

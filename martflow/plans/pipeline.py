@@ -104,13 +104,10 @@ def stage_batch(warehouse: Warehouse, summary: DataFrame, run_time_epoch: int) -
 
 
 def promote_batch(warehouse: Warehouse, load_seq: int) -> DataFrame:
-    """Merge only the staged batch ``load_seq`` into production. If the last
-    production write was interrupted, production is first rebuilt from the
-    staging log, which holds every load."""
-    if not warehouse.production_is_complete():
-        rebuild_production(warehouse)
+    """Merge only the staged batch ``load_seq`` into production. Rows staged by
+    an attempt that stopped before this point never take part."""
     batch = warehouse.read(STAGING).where(F.col("load_seq") == F.lit(load_seq))
-    warehouse.replace_production(latest.upsert(warehouse.read(PRODUCTION), batch))
+    warehouse.publish(latest.upsert(warehouse.read(PRODUCTION), batch), load_seq)
     return warehouse.read(PRODUCTION)
 
 
@@ -119,19 +116,12 @@ def load_step(warehouse: Warehouse, summary: DataFrame, run_time_epoch: int) ->
     return promote_batch(warehouse, stage_batch(warehouse, summary, run_time_epoch))
 
 
-def rebuild_production(warehouse: Warehouse) -> DataFrame:
-    """Production recomputed from the whole staging log (newest row per key)."""
-    warehouse.ensure()
-    warehouse.replace_production(latest.latest_per_key(warehouse.read(STAGING)))
-    return warehouse.read(PRODUCTION)
-
-
 def restore_warehouse(warehouse: Warehouse, staged_loads: DataFrame) -> None:
     """Start a warehouse from an existing staging extract: the loads become
-    the staging log and production is rebuilt from them."""
+    the staging log, and production the newest row per key of them all."""
     warehouse.ensure()
     warehouse.append(STAGING, staged_loads)
-    rebuild_production(warehouse)
+    warehouse.publish(latest.latest_per_key(warehouse.read(STAGING)), warehouse.next_load_seq() - 1)
 
 
 def run_daily(

@@ -22,23 +22,24 @@ def _extracted(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, tables_dir, schemas.EXTRACTED_TABLES)
 
 
-def _only(metrics: DataFrame, kind: str) -> DataFrame:
-    return metrics.where(F.col("metric").contains(f"_{kind}"))
+def _scores_of(spark: SparkSession, tables_dir: str, **kinds: bool) -> DataFrame:
+    rules = quality.only(quality.RETAIL_RULES, **kinds)
+    return quality.profile(read_tables(spark, tables_dir, rules), rules)
 
 
 def schema_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each source table has exactly the expected column names."""
-    return _only(quality.profile(_extracted(spark, tables_dir), quality.RETAIL_RULES), "schema_validity")
+    return quality.schema_scores(_extracted(spark, tables_dir), quality.RETAIL_RULES)
 
 
 def completeness_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percent of rows with a value in each required column."""
-    return _only(quality.profile(_extracted(spark, tables_dir), quality.RETAIL_RULES), "null_")
+    return _scores_of(spark, tables_dir, not_null=True)
 
 
 def positivity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percent of rows whose measure is strictly above zero."""
-    return _only(quality.profile(_extracted(spark, tables_dir), quality.RETAIL_RULES), "negative_")
+    return _scores_of(spark, tables_dir, positive=True)
 
 
 def quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,3 +21,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker
     exists); a write interrupted midway leaves no marker."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers N of the folders ``vN`` under ``path`` whose write committed, rising."""
+    hpath, fs = _path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    numbers = sorted(int(name[1:]) for name in names if name[:1] == "v" and name[1:].isdigit())
+    return [n for n in numbers if is_complete(spark, f"{path.rstrip('/')}/v{n}")]

@@ -22,15 +22,18 @@ def _quote(value: str) -> str:
 
 def range_predicates(column: str, boundaries: list[str]) -> list[str]:
     """``len(boundaries) + 1`` disjoint WHERE clauses over ``column`` that
-    together cover every row: below the first boundary (or NULL), between
-    consecutive boundaries, and from the last boundary up."""
+    together cover every row. A slice takes what lies below its boundary and
+    not below any earlier one, so each row falls into exactly one slice in
+    whatever order the database's collation puts the boundaries. The first
+    slice also takes the NULL keys."""
     bounds = sorted(set(boundaries))
     if not bounds:
         return ["1 = 1"]
-    preds = [f"({column} < {_quote(bounds[0])} OR {column} IS NULL)"]
-    for lo, hi in zip(bounds, bounds[1:]):
-        preds.append(f"({column} >= {_quote(lo)} AND {column} < {_quote(hi)})")
-    preds.append(f"{column} >= {_quote(bounds[-1])}")
+    below = [f"{column} < {_quote(b)}" for b in bounds]
+    preds = [f"({below[0]} OR {column} IS NULL)"]
+    for i in range(1, len(below) + 1):
+        earlier = [f"NOT {column} < {_quote(b)}" for b in bounds[:i]]
+        preds.append(f"({' AND '.join([*earlier, *below[i : i + 1]])})")
     return preds
 
 
@@ -47,8 +50,7 @@ def sample_boundaries(
     total = values.count()
     if total == 0:
         return []
-    fraction = min(1.0, 2.0 * sample_rows / total)
-    picked = sorted(r[0] for r in values.sample(fraction=fraction, seed=seed).limit(2 * sample_rows).collect())
+    picked = sorted(r[0] for r in values.sample(fraction=min(1.0, sample_rows / total), seed=seed).collect())
     if not picked:
         return []
     cuts = {picked[min(len(picked) - 1, (i * len(picked)) // slices)] for i in range(1, slices)}

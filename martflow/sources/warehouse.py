@@ -8,11 +8,13 @@ Three tables in three namespaces, as folders ``{root}/{namespace}/{table}``:
 * ``datamart.daily_transaction_summary``: production, one row per
   ``(transaction_date, item_category)``, the newest version winning.
 
-Production is a view of the staging log (latest row per key), materialised
-and stored in key order. A new production state is computed from the
-previous one plus the current batch, checkpointed to the shared folder (which
-cuts its lineage to the old files) and then written over the old state. If a
-write is interrupted, production can be rebuilt from staging alone.
+Each load writes the production state that follows from it as a version of its
+own, ``vN`` for ``load_seq`` N, in key order: the previous version plus the
+load's batch. Readers take the newest version whose write committed, so they
+never see a partial state, and a load that stops while writing leaves no trace.
+
+The tables also have names in the session's catalog
+(``datamart.daily_transaction_summary`` and so on) that point to these folders.
 """
 
 from __future__ import annotations
@@ -22,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow import schemas
-from martflow.sources.fs import is_complete
-from martflow.session import shared_dir
+from martflow.sources.fs import committed_versions
 
 METRICS = ("data_quality", "dq_metrics")
 STAGING = ("intermediate", "daily_transaction_summary_stg")
@@ -68,50 +69,50 @@ class Warehouse:
         namespace, name = table
         return f"{self.root}/{namespace}/{name}"
 
+    def _stored_at(self, table: tuple[str, str]) -> str:
+        if table != PRODUCTION:
+            return self.path(table)
+        return f"{self.path(table)}/v{committed_versions(self.spark, self.path(table))[-1]}"
+
     def ensure(self) -> None:
-        """Create every table that is absent, as an empty typed table; an
-        existing table and its rows are left as they are."""
+        """Create every namespace and table that is absent, the tables empty and
+        typed; an existing table and its rows are left as they are."""
         for table, schema in WAREHOUSE_TABLES.items():
             empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("ignore").parquet(self.path(table))
+            if table != PRODUCTION:
+                empty.write.mode("ignore").parquet(self.path(table))
+            elif not committed_versions(self.spark, self.path(table)):
+                empty.write.mode("overwrite").parquet(f"{self.path(table)}/v0")
+            self._name(table)
+
+    def _name(self, table: tuple[str, str]) -> None:
+        """Point the table's name in the catalog to its folder, with the columns stored there."""
+        namespace, name = table
+        place = self._stored_at(table).replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet LOCATION '{place}'")
+        self.spark.sql(f"ALTER TABLE `{namespace}`.`{name}` SET LOCATION '{place}'")
+        self.spark.catalog.refreshTable(f"`{namespace}`.`{name}`")
 
-    def register_in_catalog(self) -> None:
-        """Make the tables queryable by name (``datamart.daily_transaction_summary``
-        and so on): create each namespace and an external Parquet table over
-        its folder, if absent. Existing catalog entries and data are kept."""
-        self.ensure()
-        for table, schema in WAREHOUSE_TABLES.items():
-            namespace, name = table
-            folder = f"{self.root}/{namespace}".replace("'", "\\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{folder}'")
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            location = self.path(table).replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({columns}) "
-                f"USING parquet LOCATION '{location}'"
-            )
+    def stored_columns(self, table: tuple[str, str]) -> StructType:
+        """The table's columns as its files hold them."""
+        return self.spark.read.parquet(self._stored_at(table)).schema
 
     def read(self, table: tuple[str, str]) -> DataFrame:
-        return self.spark.read.schema(WAREHOUSE_TABLES[table]).parquet(self.path(table))
+        return self.spark.read.schema(WAREHOUSE_TABLES[table]).parquet(self._stored_at(table))
 
     def append(self, table: tuple[str, str], df: DataFrame) -> None:
         """Append rows (never replacing any), sorted by the table's keys."""
         rows = conform(df, WAREHOUSE_TABLES[table]).sortWithinPartitions(*SORT_KEYS[table])
         rows.write.mode("append").parquet(self.path(table))
 
-    def production_is_complete(self) -> bool:
-        """False when the last production write was interrupted."""
-        return is_complete(self.spark, self.path(PRODUCTION))
-
     def next_load_seq(self) -> int:
         """1 + the highest ``load_seq`` in staging (1 for an empty staging)."""
         top = self.read(STAGING).agg(F.max("load_seq")).first()[0]
         return 1 if top is None else int(top) + 1
 
-    def replace_production(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the new production state, in key order."""
-        shared_dir(self.spark)
-        frozen = conform(rows, schemas.SINK_SUMMARY).checkpoint(eager=True)
-        key_ordered(frozen, SORT_KEYS[PRODUCTION]).write.mode("overwrite").parquet(
-            self.path(PRODUCTION)
-        )
+    def publish(self, rows: DataFrame, load_seq: int) -> None:
+        """Store ``rows`` in key order as the production state after ``load_seq``."""
+        ordered = key_ordered(conform(rows, schemas.SINK_SUMMARY), SORT_KEYS[PRODUCTION])
+        ordered.write.mode("overwrite").parquet(f"{self.path(PRODUCTION)}/v{load_seq}")
+        self._name(PRODUCTION)

@@ -1,17 +1,17 @@
 """Arriving sale lines routed to the clean table or the quarantine.
 
-Each micro-batch is written once, partitioned by status, under
-``lines/batch_id=N/status={clean,quarantine}``; a replay overwrites its own
-batch folder."""
+Each micro-batch writes its clean lines under ``clean/batch_id=N`` and the
+others, with their reasons, under ``quarantine/batch_id=N``; a replay overwrites
+its own folders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from martflow import schemas
-from martflow.operators.integrity import split_by_rules
+from martflow.operators import integrity
 from martflow.sources.fs import exists
 
 
@@ -19,13 +19,11 @@ class StreamingQuarantine:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.lines = f"{self.root}/lines"
         self.checkpoint = f"{self.root}/checkpoint"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        split_by_rules(batch).write.partitionBy("status").mode("overwrite").parquet(
-            f"{self.lines}/batch_id={batch_id}"
-        )
+        integrity.clean(batch).write.mode("overwrite").parquet(f"{self.root}/clean/batch_id={batch_id}")
+        integrity.quarantined(batch).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = lines.writeStream.foreachBatch(self._write_batch).option(
@@ -35,15 +33,14 @@ class StreamingQuarantine:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    def _read(self, status: str) -> DataFrame:
-        if not exists(self.spark, self.lines):
-            empty = self.spark.createDataFrame([], schemas.FCT_TRANSACTIONS)
-            return empty.withColumn("reasons", F.array().cast("array<string>"))
-        rows = self.spark.read.parquet(self.lines)
-        return rows.where(F.col("status") == status).drop("status", "batch_id")
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        if not exists(self.spark, f"{self.root}/{name}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").select(*schema.names)
 
     def quarantined(self) -> DataFrame:
-        return self._read("quarantine")
+        reasons = StructField("reasons", ArrayType(StringType()))
+        return self._read("quarantine", StructType([*schemas.FCT_TRANSACTIONS.fields, reasons]))
 
     def clean(self) -> DataFrame:
-        return self._read("clean").drop("reasons")
+        return self._read("clean", schemas.FCT_TRANSACTIONS)

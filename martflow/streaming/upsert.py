@@ -1,10 +1,9 @@
 """Staged summary loads applied to production as they arrive.
 
-Each micro-batch is first logged under ``log/batch_id=N`` (replays overwrite
-it); production is then recomputed as the newest row per key of the previous
-production plus this batch, checkpointed to cut its lineage, and stored in
-key order. The merge is idempotent, so replaying a batch changes nothing, and
-production can always be rebuilt from the log alone."""
+Each micro-batch writes a production version of its own, ``vN`` for batch N: the
+newest row per key of the version before it and the batch, in key order. A
+replayed batch starts from the same earlier version and writes the same state
+again, and readers take the newest version whose write committed."""
 
 from __future__ import annotations
 
@@ -13,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martflow import schemas
 from martflow.operators.latest import latest_per_key
-from martflow.session import shared_dir
-from martflow.sources.fs import exists, is_complete
+from martflow.sources.fs import committed_versions
 from martflow.sources.warehouse import conform, key_ordered
 
 
@@ -24,27 +22,19 @@ class StreamingUpsert:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = f"{self.root}/log"
         self.production = f"{self.root}/production"
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def _read_production(self) -> DataFrame:
-        if not exists(self.spark, self.production):
+    def _version_before(self, batch_id: int | None) -> DataFrame:
+        versions = committed_versions(self.spark, self.production)
+        versions = [v for v in versions if batch_id is None or v < batch_id]
+        if not versions:
             return self.spark.createDataFrame([], schemas.SINK_SUMMARY)
-        if not is_complete(self.spark, self.production):
-            return self.rebuild()
-        return self.spark.read.schema(schemas.SINK_SUMMARY).parquet(self.production)
-
-    def _store(self, rows: DataFrame) -> None:
-        shared_dir(self.spark)
-        frozen = conform(rows, schemas.SINK_SUMMARY).checkpoint(eager=True)
-        key_ordered(frozen, schemas.SUMMARY_KEYS).write.mode("overwrite").parquet(self.production)
+        return self.spark.read.schema(schemas.SINK_SUMMARY).parquet(f"{self.production}/v{versions[-1]}")
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        path = f"{self.log}/batch_id={batch_id}"
-        conform(batch, schemas.SINK_SUMMARY).write.mode("overwrite").parquet(path)
-        logged = self.spark.read.schema(schemas.SINK_SUMMARY).parquet(path)
-        self._store(latest_per_key(self._read_production().unionByName(logged)))
+        rows = latest_per_key(self._version_before(batch_id).unionByName(conform(batch, schemas.SINK_SUMMARY)))
+        key_ordered(rows, schemas.SUMMARY_KEYS).write.mode("overwrite").parquet(f"{self.production}/v{batch_id}")
 
     def start(self, loads: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = loads.writeStream.foreachBatch(self._write_batch).option(
@@ -54,13 +44,5 @@ class StreamingUpsert:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    def rebuild(self) -> DataFrame:
-        """Production recomputed from every logged batch."""
-        if not exists(self.spark, self.log):
-            return self.spark.createDataFrame([], schemas.SINK_SUMMARY)
-        logged = self.spark.read.schema(schemas.SINK_SUMMARY).parquet(self.log)
-        self._store(latest_per_key(logged))
-        return self.spark.read.schema(schemas.SINK_SUMMARY).parquet(self.production)
-
     def current(self) -> DataFrame:
-        return self._read_production()
+        return self._version_before(None)

@@ -84,7 +84,7 @@ def test_segments_against_pandas(spark, sf001):
     hours = hours[hours.time_key.notna()]  # pandas would match NULL keys to each other
     lines = fact[fact.customer_key.notna()].merge(hours[["time_key", "d"]], on="time_key", how="left")
     last_day = lines["d"].dropna().max()
-    for key, part in list(lines.groupby("customer_key"))[:300]:
+    for key, part in lines.groupby("customer_key"):
         row = got.loc[key]
         days = part["d"].dropna()
         assert row["frequency"] == days.nunique()
@@ -176,3 +176,11 @@ def test_identity_groups_converge_on_a_long_chain(spark):
     df = spark.createDataFrame(rows, "customer_key string, contact_no string, nid string")
     got = identity.connected_groups(df).collect()
     assert {(r["group_key"], r["group_size"]) for r in got} == {("C00001", n)}
+
+
+def test_forecast_learns_from_days_long_past(spark):
+    summary = _synthetic_summary(spark, 300)
+    old = F.col("transaction_date") < F.lit(datetime.date(2024, 3, 1))
+    changed = summary.withColumn("total_transaction_value", F.when(old, 5000).otherwise(F.col("total_transaction_value")))
+    values = lambda df: sorted((str(r[0]), r[1], r[2]) for r in forecast.forecast(df).collect())
+    assert all(abs(a[2] - b[2]) > 0.5 for a, b in zip(values(summary), values(changed)))

@@ -73,7 +73,8 @@ def test_reconciliation_law_with_unique_keys(spark, sf001):
     t = {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in schemas.EXTRACTED_TABLES}
     items = t["dim_item"].dropDuplicates(["item_key"])
     hours = t["dim_time"].dropDuplicates(["time_key"])
-    row = integrity.reconcile(t["fct_transactions"], items, hours).first()
+    lines = t["fct_transactions"]
+    row = integrity.reconcile(lines, items, hours, star.daily_summary(lines, items, hours)).first()
     assert row["extra_lines"] == 0
     assert (row["fact_value"], row["fact_goods"]) == (row["summary_value"], row["summary_goods"])
 
@@ -191,3 +192,27 @@ def test_quarantine_job_on_clean_lines(spark, scratch):
     got = integrity_jobs.quarantined_lines(spark, scratch)
     assert got.count() == 0
     assert got.columns == list(schemas.FCT_TRANSACTIONS.names) + ["reasons"]
+
+
+def test_reconciliation_shows_a_faulty_summary_and_an_empty_fact(spark):
+    items = spark.createDataFrame([("i1", "n", "d", 1.0, "x", "s", "ct")] * 2, schemas.DIM_ITEM)
+    hours = spark.createDataFrame([("t1", "d", 1, 1, "w", 1, "Q1", 2024)], schemas.DIM_TIME)
+    fact = spark.createDataFrame([("p", "c", "t1", "i1", "s", 2, "u", 5, 10)], schemas.FCT_TRANSACTIONS)
+    summary = spark.createDataFrame([(None, "A", 7, 1, 1)], schemas.SUMMARY)
+    assert tuple(integrity.reconcile(fact, items, hours, summary).first()) == (10, 2, 7, 1, 1)
+    assert tuple(integrity.reconcile(fact.limit(0), items, hours, summary.limit(0)).first()) == (None, None, None, None, 0)
+
+
+def test_clean_and_quarantined_lines_make_up_the_input(spark, sf001):
+    fact = spark.read.parquet(f"{sf001}/fct_transactions.parquet")
+    clean, broken = integrity.clean(fact), integrity.quarantined(fact)
+    assert clean.columns == fact.columns and broken.columns == [*fact.columns, "reasons"]
+    assert fact.exceptAll(clean.unionByName(broken.drop("reasons"))).isEmpty()
+    assert clean.count() + broken.count() == fact.count()
+
+
+def test_contact_profile_counts_rows_of_shared_numbers(spark):
+    # Made-up customers: one number held by two keys and a row without key, one by a single key twice.
+    rows = [("a", "n", "1", None), ("b", "n", "1", None), (None, "n", "1", None), ("c", "n", "2", None), ("c", "n", "2", None)]
+    profile = integrity.contact_profile(spark.createDataFrame(rows, schemas.DIM_CUSTOMER))
+    assert {r["check"]: r["rows"] for r in profile.collect()}["shared_contact"] == 3

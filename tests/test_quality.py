@@ -155,3 +155,11 @@ def test_gate_verdict_on_the_tables(spark, sf001):
         assert rows[name]["verdict"] == verdict
         assert list(rows[name]["failed_metrics"]) == failing
         assert rows[name]["published_rows"] == (n if verdict == "pass" else 0)
+
+
+def test_narrow_scores_read_only_what_they_need(spark, sf001):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan(quality_jobs.schema_scores(spark, sf001))
+    positivity = quality_jobs.positivity_scores(spark, sf001)
+    assert not any("dim_time" in f for f in positivity.inputFiles())
+    assert "customer_key" not in plan(positivity)

@@ -60,10 +60,19 @@ def test_split_predicates_cover_every_row_once(spark, sf001):
     assert union.count() == fact.count()
 
 
+def test_split_predicates_are_disjoint_under_a_language_collation(spark):
+    """Such an order puts 'a1' between 'a' and 'B', unlike the order of code points."""
+    keys = ["a", "a1", "B", "b2", "C", "Z", "é", "", None]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string").selectExpr("k COLLATE UNICODE AS k")
+    preds = range_predicates("k", ["B", "a", "é"])
+    hits = rows.select("k", sum(F.when(F.expr(p), 1).otherwise(0) for p in preds).alias("hits")).collect()
+    assert [r.hits for r in hits] == [1] * len(keys)
+
+
 def test_range_predicates_quote_text():
     preds = range_predicates("k", ["O'Brien", "A"])
     assert preds[0] == "(k < 'A' OR k IS NULL)"
-    assert "'O''Brien'" in preds[1]
+    assert preds[1] == "(NOT k < 'A' AND k < 'O''Brien')"
 
 
 def test_bounded_broadcast_falls_back_beyond_bound(spark):

@@ -86,7 +86,6 @@ def test_upsert_stream_keeps_newer_rows_against_late_loads(spark, scratch):
     late.write.parquet(f"{folder}/b")
     job.start(stream_folder(spark, f"{folder}/*", schemas.SINK_SUMMARY)).awaitTermination()
     assert [r["total_transaction_value"] for r in job.current().collect()] == [10.0]
-    assert_same_rows(job.rebuild(), job.current().collect())
 
 
 def test_compaction_keeps_the_summary(spark, sf0001, scratch):
@@ -145,17 +144,27 @@ def test_streams_before_any_line_arrives(spark, sf0001, scratch):
     assert {r["value"] for r in scores_job.current().collect()} == {0.0}
 
 
-def test_upsert_stream_rebuilds_after_interrupted_write(spark, scratch):
+def test_upsert_stream_resumes_after_interrupted_write(spark, scratch):
     import datetime
 
     d = datetime.date(2024, 1, 1)
     folder = f"{scratch}/loads"
     spark.createDataFrame([(d, "A", 10.0, 1, 1, 200, 1)], schemas.SINK_SUMMARY).write.parquet(f"{folder}/a")
     job = StreamingUpsert(spark, f"{scratch}/job")
-    assert job.rebuild().count() == 0
+    assert job.current().count() == 0
     job.start(stream_folder(spark, f"{folder}/*", schemas.SINK_SUMMARY)).awaitTermination()
-    # Simulate a production write that died midway: its commit marker is gone.
-    os.remove(f"{job.production}/_SUCCESS")
+    # Simulate a later write that died midway: it has files but no commit marker.
+    os.makedirs(f"{job.production}/v7")
     spark.createDataFrame([(d, "B", 5.0, 1, 1, 300, 2)], schemas.SINK_SUMMARY).write.parquet(f"{folder}/b")
     job.start(stream_folder(spark, f"{folder}/*", schemas.SINK_SUMMARY)).awaitTermination()
     assert sorted(r["item_category"] for r in job.current().collect()) == ["A", "B"]
+
+
+def test_quarantine_stream_of_an_empty_file(spark, scratch):
+    from martflow.streaming.quarantine import StreamingQuarantine
+
+    spark.createDataFrame([], schemas.FCT_TRANSACTIONS).write.parquet(f"{scratch}/lines/a")
+    job = StreamingQuarantine(spark, f"{scratch}/job")
+    job.start(stream_folder(spark, f"{scratch}/lines/*", schemas.FCT_TRANSACTIONS)).awaitTermination()
+    assert job.clean().count() == job.quarantined().count() == 0
+    assert job.quarantined().columns == [*schemas.FCT_TRANSACTIONS.names, "reasons"]

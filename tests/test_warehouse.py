@@ -10,7 +10,7 @@ from martflow import schemas
 from martflow.functions.sink import conform_to_sink
 from martflow.operators import latest
 from martflow.plans import daily, warehouse as warehouse_jobs
-from martflow.plans.pipeline import load_step, rebuild_production, restore_warehouse
+from martflow.plans.pipeline import load_step, restore_warehouse
 from martflow.sources.ordered import read_in_storage_order
 from martflow.sources.snapshots import read_snapshot, write_snapshot
 from martflow.sources.warehouse import PRODUCTION, STAGING, Warehouse, key_ordered
@@ -119,7 +119,6 @@ def test_warehouse_load_promotes_only_the_batch(spark, scratch):
     assert wh.read(STAGING).count() == 3
     again = load_step(wh, summary, 600)
     assert {(r[1], r[2]) for r in again.collect()} == {("A", 11.0), ("B", 20.0)}
-    assert_same_rows(rebuild_production(wh), wh.read(PRODUCTION).collect())
 
 
 def test_key_ordered_storage_law(spark, scratch, sf001):
@@ -198,17 +197,20 @@ def test_scores_report_nests_by_table(spark, sf001):
     assert {k: len(v) for k, v in rows.items()} == {"fct_transactions": 10, "dim_item": 6, "dim_time": 2}
 
 
-def test_interrupted_production_write_is_rebuilt_from_staging(spark, scratch):
+SUMMARY = (
+    "transaction_date date, item_category string, total_transaction_value bigint, "
+    "total_goods_sold bigint, count_transacting_customer bigint"
+)
+
+
+def test_attempt_stopped_while_writing_production_leaves_no_trace(spark, scratch):
+    """Attempt 1 stages a key that the source no longer has at the rerun."""
     wh = Warehouse(spark, f"{scratch}/wh")
     restore_warehouse(wh, _loads(spark, [(D1, "A", 10, 100, 1), (D1, "B", 20, 100, 1)]))
+    load_step(wh, spark.createDataFrame([(D1, "B", 21, 1, 1), (D2, "gone", 7, 1, 1)], SUMMARY), 400)
     # Simulate a production write that died midway: its commit marker is gone.
-    os.remove(f"{wh.path(PRODUCTION)}/_SUCCESS")
-    summary = spark.createDataFrame(
-        [(D2, "C", 5, 1, 1)],
-        "transaction_date date, item_category string, total_transaction_value bigint, "
-        "total_goods_sold bigint, count_transacting_customer bigint",
-    )
-    got = {(r[1], r[2]) for r in load_step(wh, summary, 500).collect()}
+    os.remove(f"{wh.path(PRODUCTION)}/v2/_SUCCESS")
+    got = {(r[1], r[2]) for r in load_step(wh, spark.createDataFrame([(D2, "C", 5, 1, 1)], SUMMARY), 500).collect()}
     assert got == {("A", 10.0), ("B", 20.0), ("C", 5.0)}
 
 
@@ -235,19 +237,50 @@ def test_scored_extract_returns_scores_when_the_gate_fails(spark, scratch):
     assert scores["dim_item_null_desc"] == 25.0 and len(scores) == 18
 
 
-def test_register_in_catalog(spark, scratch):
+def test_tables_have_names_in_the_catalog(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
-    wh.register_in_catalog()
+    wh.ensure()
     wh.append(STAGING, _loads(spark, [(D1, "A", 10, 100, 1)]))
-    wh.register_in_catalog()
-    try:
-        spark.catalog.refreshTable("intermediate.daily_transaction_summary_stg")
-        assert spark.sql("SELECT count(*) FROM intermediate.daily_transaction_summary_stg").first()[0] == 1
-        cols = [c.name for c in spark.catalog.listColumns("datamart.daily_transaction_summary")]
-        assert cols == list(schemas.SINK_SUMMARY.names)
-    finally:
-        for namespace in ("data_quality", "intermediate", "datamart"):
-            spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+    wh.ensure()
+    namespaces = {"data_quality", "intermediate", "datamart"}
+    assert namespaces <= {d.name for d in spark.catalog.listDatabases()}
+    assert spark.sql("SELECT count(*) FROM intermediate.daily_transaction_summary_stg").first()[0] == 1
+    cols = [c.name for c in spark.catalog.listColumns("datamart.daily_transaction_summary")]
+    assert cols == list(schemas.SINK_SUMMARY.names)
+    load_step(wh, spark.createDataFrame([(D2, "C", 5, 1, 1)], SUMMARY), 500)
+    assert spark.table("datamart.daily_transaction_summary").first()["item_category"] == "C"
+
+
+def test_wrongly_stored_table_shows_in_its_columns(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wrong = _loads(spark, [(D1, "A", 10, 100, 1)]).withColumn("updated_at", F.col("updated_at").cast("string"))
+    wrong.write.parquet(wh.path(STAGING))
+    wh.ensure()
+    assert wh.stored_columns(STAGING)["updated_at"].dataType.simpleString() == "string"
+
+
+def test_incremental_summary_keeps_untouched_days(spark):
+    from martflow.operators.incremental import refresh_summary
+
+    items = spark.createDataFrame([("i1", "n", "Food", 1.0, "x", "s", "ct")], schemas.DIM_ITEM)
+    hours = spark.createDataFrame(
+        [("t1", "d", 1, 1, "w", 1, "Q1", 2024), ("t2", "d", 1, 2, "w", 1, "Q1", 2024)], schemas.DIM_TIME
+    )
+    line = lambda hour, price: ("p", "c", hour, "i1", "s", 1, "u", price, price)
+    fact = spark.createDataFrame([line("t1", 5), line("t2", 7), line("t2", 8), line(None, 3)], schemas.FCT_TRANSACTIONS)
+    # The first day's stored value differs from what the fact gives: it must survive.
+    day = datetime.date
+    now = spark.createDataFrame(
+        [(day(2024, 1, 1), "Food", 999.0, 1, 1), (day(2024, 1, 2), "Food", 7.0, 1, 1), (None, "Food", 1.0, 1, 1)],
+        "transaction_date date, item_category string, total_transaction_value double, total_goods_sold int, "
+        "count_transacting_customer int",
+    )
+    arrivals = fact.where("time_key = 't2'")
+    got = {r[0]: r[2] for r in refresh_summary(now, fact, arrivals, items, hours).collect()}
+    assert got == {day(2024, 1, 1): 999.0, day(2024, 1, 2): 15.0, None: 1.0}
+    undated = fact.where("time_key IS NULL")
+    got = {r[0]: r[2] for r in refresh_summary(now, fact, undated, items, hours).collect()}
+    assert got == {day(2024, 1, 1): 999.0, day(2024, 1, 2): 7.0, None: 3.0}
 
 
 def test_rerun_after_stop_equals_one_clean_run(spark, sf0001, scratch):
