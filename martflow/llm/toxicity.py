@@ -7,14 +7,16 @@ longest entry winning at each place. Exception phrases are entries of weight
 zero: they contain a listed word but are harmless, and hide it. The sum of
 weights, normalised by the text's length, gives a score between 0 and 1.
 
-The lexicon is learned from labelled documents: entries are word beginnings
-that are much more frequent in toxic documents than in others.
+The lexicon is learned from labelled documents. Its entries are word beginnings
+that are much more frequent in toxic documents than in others; a logistic
+regression on their matches sets the weights, none of them negative.
 """
 
 from __future__ import annotations
 
 import math
 import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 
 import ahocorasick
@@ -30,11 +32,15 @@ MAX_EXAMPLES = 20_000
 # Entries kept, and the toxic documents that an entry must occur in.
 MAX_ENTRIES = 5_000
 MIN_DOCS = 3
+# Other documents that a phrase must occur in to become an exception.
+MIN_EXCEPTION_DOCS = 10
 # Shortest and longest word beginning that becomes an entry, in letters.
 STEM_LETTERS = (4, 12)
 # Least weight: the logarithm of how much likelier the entry is in toxic documents.
 MIN_WEIGHT = 1.5
 THRESHOLD = 0.7
+# Strength of the prior that pulls weights towards zero.
+PRIOR = 0.03
 
 # Cyrillic and Greek letters that look like Latin ones, then digits and signs used for letters.
 _LOOKALIKES = {
@@ -64,10 +70,9 @@ def folded(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Entries with their weights, and the line that turns matches into a score."""
+    """Entries with their weights, and the log odds of a text without any."""
 
     weights: dict[str, float]
-    slope: float = 1.0
     offset: float = -2.0
 
     def automaton(self) -> ahocorasick.Automaton:
@@ -79,16 +84,21 @@ class Lexicon:
         return found
 
     def score(self, density: float) -> float:
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * density + self.offset))))
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, density + self.offset))))
+
+
+def _length_factor(plain: str) -> float:
+    """What one match counts for: less in longer texts, by the logarithm of their words."""
+    return 10 / math.log2(2 + plain.count(" "))
 
 
 def density(text: str, automaton: ahocorasick.Automaton) -> float:
-    """The weight of all matches, normalised by the logarithm of the length in words."""
+    """The weight of all matches, normalised by the text's length."""
     if not len(automaton):
         return 0.0
     plain = folded(text)
     total = sum(weight for _, weight in automaton.iter_long(plain))
-    return total / math.log2(2 + plain.count(" ")) if total else 0.0
+    return total * _length_factor(plain) if total else 0.0
 
 
 def _stems():
@@ -140,19 +150,42 @@ def _document_counts(examples: DataFrame, prepare) -> DataFrame:
     )
 
 
-def _fitted_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic regression on one feature, with a weak prior."""
-    slope, offset = 1.0, -2.0
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30)))
-        w = p * (1 - p)
-        gradient = np.array([((p - y) * x).sum() + 0.01 * slope, (p - y).sum() + 0.01 * offset])
-        curve = np.array([[(w * x * x).sum() + 0.01, (w * x).sum()], [(w * x).sum(), w.sum() + 0.01]])
-        step = np.linalg.solve(curve, gradient)
-        slope, offset = slope - step[0], offset - step[1]
-        if abs(step).max() < 1e-6:
-            break
-    return float(max(slope, 0.0)), float(offset)
+def _matches(examples: DataFrame, entries: list[str]) -> pd.DataFrame:
+    """Per example and entry found in it: the entry's number and what its matches
+    count for. An example without any has one row with the number -1."""
+    numbered = Lexicon({entry: i for i, entry in enumerate(entries)})
+
+    def run(batches):
+        automaton = numbered.automaton()
+        for batch in batches:
+            rows = []
+            for doc, text, toxic in zip(batch["doc"], batch["text"], batch["toxic"]):
+                plain = folded(text)
+                found = Counter(i for _, i in automaton.iter_long(plain)) or {-1: 0}
+                rows += [(doc, int(toxic == 1), i, n * _length_factor(plain)) for i, n in found.items()]
+            yield pd.DataFrame(rows, columns=["doc", "toxic", "entry", "value"])
+
+    numbered_docs = examples.select(F.monotonically_increasing_id().alias("doc"), "text", "toxic")
+    return numbered_docs.mapInPandas(run, "doc long, toxic long, entry long, value double").toPandas()
+
+
+def _fitted(matches: pd.DataFrame, n_entries: int) -> tuple[np.ndarray, float]:
+    """Non-negative weights and the offset of a logistic regression with a weak prior."""
+    docs, doc = np.unique(matches["doc"], return_inverse=True)
+    toxic = np.zeros(len(docs))
+    toxic[doc] = matches["toxic"]
+    entry, value = matches["entry"].to_numpy() % (n_entries + 1), matches["value"].to_numpy()
+    weights = np.append(np.ones(n_entries), 0.0)
+    offset, mean, square = -2.0, np.zeros(n_entries + 2), np.zeros(n_entries + 2)
+    for step in range(1, 601):
+        odds = np.bincount(doc, weights[entry] * value, len(docs)) + offset
+        error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - toxic
+        slope = np.bincount(entry, error[doc] * value, n_entries + 1) + PRIOR * weights
+        slope = np.append(slope, error.sum() + 0.01 * offset)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        move = 0.03 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        weights, offset = np.maximum(weights - move[:-1], 0.0), offset - move[-1]
+    return weights[:-1], float(offset)
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Lexicon:
@@ -172,7 +205,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     )
     sizes = {row["toxic"]: row["count"] for row in examples.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0), sum(n for label, n in sizes.items() if label != 1)
-    weight = F.log((F.col("toxic") + 0.1) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (other + 1))
+    weight = F.log(F.col("toxic") / (toxic + 1)) - F.log((F.col("other") + 2) / (other + 1))
     listed = (
         _document_counts(examples, _stems)
         .where((F.col("toxic") >= MIN_DOCS) & (weight >= MIN_WEIGHT))
@@ -181,35 +214,24 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
         .limit(MAX_ENTRIES)
         .collect()
     )
-    # An entry adds nothing to a shorter one that is as telling.
+    # An entry adds little to a shorter one that is nearly as telling.
     weights: dict[str, float] = {}
     for term, value, _ in sorted(listed, key=lambda row: (len(row["term"]), row["term"])):
-        if not any(weights.get(term[:n], -1.0) >= 0.8 * value for n in range(2, len(term))):
+        if not any(1.5 * weights.get(term[:n], -1.0) >= value for n in range(2, len(term))):
             weights[term] = value
-    words = Lexicon(weights)
-    if weights:
-        exceptions = (
-            _document_counts(examples, lambda: _phrases(words))
-            .where((F.col("other") >= MIN_DOCS) & (F.col("other") > 20 * F.col("toxic")))
-            .orderBy(F.desc("other"), "term")
-            .limit(MAX_ENTRIES)
-            .collect()
-        )
-        weights = weights | {row["term"]: 0.0 for row in exceptions}
-    lexicon = Lexicon(weights)
-    pairs = _densities(examples, lexicon).toPandas()
-    if not toxic or not other:
-        return lexicon
-    return Lexicon(weights, *_fitted_line(pairs["density"].to_numpy(), (pairs["toxic"] == 1).to_numpy(float)))
-
-
-def _densities(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
-    def run(batches):
-        automaton = lexicon.automaton()
-        for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "density": [density(t, automaton) for t in batch["text"]]})
-
-    return examples.select(F.col("toxic").cast("long"), "text").mapInPandas(run, "toxic long, density double")
+    if not weights or not other:
+        return Lexicon(weights)
+    exceptions = (
+        _document_counts(examples, lambda: _phrases(Lexicon(weights)))
+        .where((F.col("other") >= MIN_EXCEPTION_DOCS) & (F.col("other") > 20 * F.col("toxic")))
+        .orderBy(F.desc("other"), "term")
+        .limit(MAX_ENTRIES)
+        .collect()
+    )
+    entries = [*weights, *(row["term"] for row in exceptions)]
+    fitted, offset = _fitted(_matches(examples, entries), len(entries))
+    fitted[len(weights) :] = 0.0
+    return Lexicon(dict(zip(entries, fitted.tolist())), offset)
 
 
 def toxicity_score(lexicon: Lexicon):
