@@ -32,7 +32,7 @@ MAX_PIECE = 16
 # Longer runs without a space are cut into units of this many characters.
 MAX_UNIT = 48
 # Characters that are segmented together.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 # Weight of writing a character that no piece covers as bytes.
 BYTES_WEIGHT = 1e-5
 _BYTES = -2
@@ -186,7 +186,14 @@ def _with_bytes(chosen: np.ndarray, codes: np.ndarray, pieces: Pieces) -> tuple[
 
 
 def segment(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
-    """Sampled ids of each text; ``keys`` seed them."""
+    """Sampled ids of each text; ``keys`` seed them. Texts are taken together
+    up to about ``CHUNK`` characters, which bounds the memory."""
+    turn = np.cumsum([len(t) for t in texts]) // CHUNK
+    cuts = [0, *(np.flatnonzero(np.diff(turn)) + 1).tolist(), len(texts)]
+    return [ids for a, b in zip(cuts, cuts[1:]) if b > a for ids in _segment(texts[a:b], keys[a:b], pieces)]
+
+
+def _segment(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
     sizes = np.array([len(t) for t in texts])
     if not len(codes):
