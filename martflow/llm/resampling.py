@@ -24,6 +24,10 @@ KEEP_SHARE = 0.8
 SHARPNESS = 20.0
 # Counts added to every bucket of both models.
 SMOOTHING = 1.0
+# The target model is fitted on at most about so many target documents, taken by
+# the hash of their id, so that their ids can be broadcast. The corpus model and
+# the weights cover every document.
+MAX_TARGETS = 100_000
 # Bins of each pass that looks for the k-th largest key.
 BINS = 4096
 
@@ -119,7 +123,10 @@ def resample(
     texts get the least weight. A NULL id is never a target. An empty table gives
     no rows, and without targets all documents weigh the same n-grams alike.
     """
-    marks = target_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().withColumn("is_target", F.lit(True))
+    targets = target_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
+    share = min(1.0, MAX_TARGETS / max(1, targets.count()))
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < 1_000_000 * share
+    marks = F.broadcast(targets.where(chosen).withColumn("is_target", F.lit(True)))
     text = F.col("text").cast("binary").alias("text")
     ratios = log_ratios(docs.select("doc_id", text).join(marks, "doc_id", "left").select("text", "is_target"))
     weighed = docs.select(F.col("doc_id").cast("long"), text).mapInArrow(_weigh(ratios), "doc_id long, weight double")
