@@ -235,3 +235,36 @@ def line_value_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
             "lines",
         )
     )
+
+
+def retention_cohorts(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, and how many of them buy
+    in each month from then on. Lines without customer or date are left out.
+
+    Lines are summed per customer and month first, so a customer with very many
+    lines weighs no more than the number of months."""
+    lines = fact.where(F.col("customer_key").isNotNull()).select("customer_key", "time_key", "total_price")
+    month = F.trunc("transaction_date", "month").alias("month")
+    months = (
+        lines.join(bounded_broadcast(hour_dates(dim_time)), "time_key")
+        .where(F.col("transaction_date").isNotNull())
+        .groupBy("customer_key", month)
+        .agg(F.sum("total_price").alias("revenue"))
+    )
+    first = F.min("month").over(Window.partitionBy("customer_key"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cohorts = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", since)
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+    )
+    # Every customer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        "revenue",
+    )

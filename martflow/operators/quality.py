@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martflow import schemas
 from martflow.functions.scoring import guarded_percent
+from martflow.session import bounded_broadcast
 
 DEFAULT_THRESHOLD = 90.0
 
@@ -200,3 +201,21 @@ def metrics_report(metrics: DataFrame) -> DataFrame:
     return metrics.groupBy("table_name").agg(
         F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics")
     )
+
+
+def gated_loads(loads: DataFrame, history: DataFrame, metrics: int, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """``loads`` with ``covered``: whether some attempt in the score history
+    passed on the UTC day of the row's ``updated_at``, at that moment or before.
+    An attempt passes with all ``metrics`` scores, none below the threshold."""
+    second = F.unix_seconds("processed_at")
+    first_pass = (
+        history.groupBy("dag_id", "processed_at")
+        .agg(F.count_distinct("metric").alias("_metrics"), F.min("value").alias("_least"))
+        .where((F.col("_metrics") == metrics) & (F.col("_least") >= threshold))
+        .groupBy(F.floor(second / 86400).alias("_day"))
+        .agg(F.min("processed_at").alias("_passed_at"))
+    )
+    day = F.floor(F.col("updated_at") / 86400)
+    covered = F.coalesce(F.timestamp_seconds("updated_at") >= F.col("_passed_at"), F.lit(False))
+    joined = loads.withColumn("_day", day).join(bounded_broadcast(first_pass), "_day", "left")
+    return joined.select(*loads.columns, covered.alias("covered"))

@@ -197,3 +197,24 @@ SELECT item_key, sum(quantity)::BIGINT AS units_estimate FROM fct_transactions
 WHERE item_key IS NOT NULL GROUP BY item_key HAVING sum(quantity) IS NOT NULL
 ORDER BY units_estimate DESC, item_key ASC LIMIT 20
 """
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months."""
+    t = read_tables(spark, tables_dir, ("fct_transactions", "dim_time"))
+    return analytics.retention_cohorts(t["fct_transactions"], t["dim_time"])
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH lines AS (
+  SELECT customer_key, date_trunc('month', try(make_date(year, month, day)))::DATE AS month, total_price
+  FROM fct_transactions JOIN dim_time USING (time_key)
+  WHERE customer_key IS NOT NULL AND try(make_date(year, month, day)) IS NOT NULL
+), cohorts AS (SELECT customer_key, min(month) AS cohort_month FROM lines GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since, cohort_size,
+       count(DISTINCT customer_key) AS active_customers,
+       count(DISTINCT customer_key) / cohort_size AS retention, sum(total_price)::BIGINT AS revenue
+FROM lines JOIN cohorts USING (customer_key) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, months_since, cohort_size
+"""
