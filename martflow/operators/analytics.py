@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martflow.functions.dates import date_from_parts
 from martflow.functions.labels import clean_category
 from martflow.operators.star import distinct_customers, hour_dates, sum_measures, summarize
-from martflow.session import bounded_broadcast
+from martflow.session import bounded_broadcast, staged
 
 
 def summary_by_attribute(
@@ -268,3 +268,45 @@ def retention_cohorts(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
         "revenue",
     )
+
+
+def also_bought(fact: DataFrame, top: int = 10) -> DataFrame:
+    """For every item, the ``top`` items whose buyers overlap most with its own.
+
+    ``similarity`` is the share of customers who bought both among those who
+    bought either. A customer counts once per item, so even one with very many
+    lines has no more items than there are, and their pairs are summed within
+    each task before any shuffle."""
+    bought = staged(
+        fact.where(F.col("item_key").isNotNull() & F.col("customer_key").isNotNull())
+        .select("customer_key", "item_key")
+        .distinct(),
+        "bought-items",
+    )
+    buyers = bounded_broadcast(staged(bought.groupBy("item_key").agg(F.count(F.lit(1)).alias("buyers")), "item-buyers"))
+    other = bought.select("customer_key", F.col("item_key").alias("other_item_key"))
+    shared = (
+        bought.join(other, "customer_key")
+        .where(F.col("item_key") < F.col("other_item_key"))
+        .groupBy("item_key", "other_item_key")
+        .agg(F.count(F.lit(1)).alias("shared_customers"))
+    )
+    either = F.col("buyers") + F.col("other_buyers") - F.col("shared_customers")
+    one_way = (
+        shared.join(buyers, "item_key")
+        .join(buyers.select(F.col("item_key").alias("other_item_key"), F.col("buyers").alias("other_buyers")), "other_item_key")
+        .select("item_key", "other_item_key", "shared_customers", (F.col("shared_customers") / either).alias("similarity"))
+    )
+    both_ways = one_way.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("item_key"), F.col("other_item_key")),
+                F.struct(F.col("other_item_key").alias("item_key"), F.col("item_key").alias("other_item_key")),
+            )
+        ).alias("pair"),
+        "shared_customers",
+        "similarity",
+    ).select("pair.*", "shared_customers", "similarity")
+    order = Window.partitionBy("item_key").orderBy(F.desc("similarity"), F.desc("shared_customers"), "other_item_key")
+    ranked = both_ways.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("item_key", "rank", "other_item_key", "shared_customers", "similarity")

@@ -218,3 +218,24 @@ SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_
 FROM lines JOIN cohorts USING (customer_key) JOIN sizes USING (cohort_month)
 GROUP BY cohort_month, months_since, cohort_size
 """
+
+
+def also_bought_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every item, the ten items whose buyers overlap most with its own."""
+    return analytics.also_bought(read_table(spark, tables_dir, "fct_transactions"))
+
+
+ALSO_BOUGHT_ITEMS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT customer_key, item_key FROM fct_transactions WHERE item_key IS NOT NULL AND customer_key IS NOT NULL
+), buyers AS (SELECT item_key, count(*) AS n FROM bought GROUP BY 1),
+shared AS (
+  SELECT a.item_key, b.item_key AS other_item_key, count(*) AS shared_customers
+  FROM bought a JOIN bought b ON a.customer_key = b.customer_key AND a.item_key <> b.item_key GROUP BY 1, 2
+)
+SELECT s.item_key, row_number() OVER (PARTITION BY s.item_key ORDER BY shared_customers / (x.n + y.n - shared_customers) DESC,
+         shared_customers DESC, other_item_key)::INTEGER AS rank,
+       other_item_key, shared_customers, shared_customers / (x.n + y.n - shared_customers) AS similarity
+FROM shared s JOIN buyers x ON x.item_key = s.item_key JOIN buyers y ON y.item_key = s.other_item_key
+QUALIFY rank <= 10
+"""

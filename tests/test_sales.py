@@ -16,6 +16,7 @@ JOBS = [
     (sales.repaired_fact, sales.REPAIRED_FACT_SQL),
     (warehouse.production_from_gated_loads, warehouse.PRODUCTION_FROM_GATED_LOADS_SQL),
     (analytics.customer_retention, analytics.CUSTOMER_RETENTION_SQL),
+    (analytics.also_bought_items, analytics.ALSO_BOUGHT_ITEMS_SQL),
 ]
 
 
