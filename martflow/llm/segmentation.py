@@ -185,22 +185,55 @@ def _with_bytes(chosen: np.ndarray, codes: np.ndarray, pieces: Pieces) -> tuple[
     return ids, counts
 
 
-def segment(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
-    """Sampled ids of each text; ``keys`` seed them. Texts are taken together
-    up to about ``CHUNK`` characters, which bounds the memory."""
-    turn = np.cumsum([len(t) for t in texts]) // CHUNK
-    cuts = [0, *(np.flatnonzero(np.diff(turn)) + 1).tolist(), len(texts)]
-    return [ids for a, b in zip(cuts, cuts[1:]) if b > a for ids in _segment(texts[a:b], keys[a:b], pieces)]
+def _parts(text: str) -> list[tuple[int, str]]:
+    """A long text in parts of about ``CHUNK`` characters with their offsets, cut where a unit begins."""
+    low, parts = 0, []
+    while len(text) - low > CHUNK:
+        high = low + CHUNK
+        begin = max(low, text.rfind(" ", low, high))
+        while begin > low and text[begin - 1] == " ":
+            begin -= 1
+        cut = begin + (high - begin) // MAX_UNIT * MAX_UNIT
+        cut = cut if cut > low else high
+        parts.append((low, text[low:cut]))
+        low = cut
+    return [*parts, (low, text[low:])]
 
 
-def _segment(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
+def segment(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
+    """Sampled ids of each text; ``keys`` seed them. About ``CHUNK`` characters
+    are worked on at a time, which bounds the memory for long texts too."""
+    found: list[list[np.ndarray]] = [[] for _ in texts]
+    group: list[tuple[int, int, str]] = []
+    size = 0
+
+    def flush() -> None:
+        owners, offsets, parts = zip(*group)
+        for owner, ids in zip(owners, _segment(parts, keys[list(owners)], np.array(offsets), pieces)):
+            found[owner].append(ids)
+        group.clear()
+
+    for owner, text in enumerate(texts):
+        for offset, part in _parts(text):
+            if group and size + len(part) > CHUNK:
+                flush()
+                size = 0
+            group.append((owner, offset, part))
+            size += len(part)
+    if group:
+        flush()
+    return [np.concatenate(ids) for ids in found]
+
+
+def _segment(texts, keys: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
     sizes = np.array([len(t) for t in texts])
     if not len(codes):
         return [np.empty(0, np.int64) for _ in texts]
     first = np.repeat(np.cumsum(sizes) - sizes, sizes)
     place = np.arange(len(codes)) - first
-    uniform = (mixed(np.repeat(keys, sizes), place.astype(np.uint64)) >> np.uint64(11)) / float(1 << 53)
+    in_text = (place + np.repeat(offsets, sizes)).astype(np.uint64)
+    uniform = (mixed(np.repeat(keys, sizes), in_text) >> np.uint64(11)) / float(1 << 53)
     space = codes == 32
     # The sign for spaces and NUL match no piece when they stand in the text.
     unmatched = (codes == ord(SPACE)) | (codes == 0)
@@ -210,18 +243,8 @@ def _segment(texts: list[str], keys: np.ndarray, pieces: Pieces) -> list[np.ndar
     long = np.flatnonzero(sizes_of_units > MAX_UNIT)
     extra = [np.arange(begins[i] + MAX_UNIT, begins[i] + sizes_of_units[i], MAX_UNIT) for i in long]
     begins = np.sort(np.concatenate((begins, *extra)))
-    ids, counts = [], []
-    low = 0
-    while low < len(begins):
-        high = max(low + 1, int(np.searchsorted(begins, begins[low] + CHUNK)))
-        a, b = begins[low], begins[high] if high < len(begins) else len(codes)
-        chosen = sample(matched[a:b], begins[low:high] - a, uniform[a:b], pieces)
-        part, count = _with_bytes(chosen, codes[a:b], pieces)
-        ids.append(part)
-        counts.append(count)
-        low = high
-    totals = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
-    return np.split(np.concatenate(ids), totals[np.cumsum(sizes)[:-1]])
+    ids, counts = _with_bytes(sample(matched, begins, uniform, pieces), codes, pieces)
+    return np.split(ids, np.concatenate(([0], np.cumsum(counts)))[np.cumsum(sizes)[:-1]])
 
 
 def decode(ids, pieces: Pieces) -> str:

@@ -125,6 +125,17 @@ def test_any_text_survives_segmentation(pieces, texts):
     assert [segmentation.decode(f.tolist(), pieces) for f in found] == texts
 
 
+def test_long_texts_are_worked_on_in_parts(pieces, monkeypatch):
+    """The parts' borders leave no trace, in prose, in runs of spaces and in runs without."""
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("ab é", k=3000)), " " * 700 + "x", "abc" * 500, "a b" + " " * 130 + "c" * 130 + " d e", ""]
+    keys = np.arange(len(texts), dtype=np.uint64)
+    whole = segmentation.segment(texts, keys, pieces)
+    monkeypatch.setattr(segmentation, "CHUNK", 100)
+    parts = segmentation.segment(texts, keys, pieces)
+    assert [f.tolist() for f in parts] == [f.tolist() for f in whole]
+
+
 def test_segmentations_follow_their_weights(pieces):
     """Every way to build a word is sampled in proportion to its weight."""
     word, weight = "cats", {}
