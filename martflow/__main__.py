@@ -20,6 +20,7 @@ from martflow import schemas
 from martflow.operators import quality
 from martflow.plans.pipeline import RunSettings, run_daily
 from martflow.plans.summary import daily_transaction_summary
+from martflow.session import remove_work_dirs
 from martflow.sources.tables import read_tables
 from martflow.sources.warehouse import Warehouse
 
@@ -65,6 +66,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         tables = read_tables(spark, args.tables, schemas.EXTRACTED_TABLES)
         for row in quality.profile(tables, quality.RETAIL_RULES).collect():
             print(f"{row['table_name']}\t{row['metric']}\t{row['value']:.4f}")
+    remove_work_dirs(spark)
     return 0
 
 

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.sources.fs import remove
+
 # A dimension side is broadcast only when it has at most this many rows and its
 # data (measured, not estimated) is at most this many bytes. Larger sides fall
 # back to a shuffled (sort-merge) join, so the broadcast never grows with the data.
@@ -44,9 +46,24 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Folders that this process has made for its own work.
+_work_dirs: list[str] = []
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
-    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _work_dirs.append(path)
+    return path
+
+
+def remove_work_dirs(spark: SparkSession) -> None:
+    """Remove the folders that :func:`new_work_dir` has made in this process.
+
+    Results that still read from them are lost, so write those elsewhere first.
+    """
+    while _work_dirs:
+        remove(spark, _work_dirs.pop())
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete the folder ``path`` with all it holds, if it exists."""
+    hpath, fs = _path(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker
     exists); a write interrupted midway leaves no marker."""

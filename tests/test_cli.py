@@ -1,6 +1,7 @@
 """The command line entry point."""
 
 from martflow.__main__ import main
+from martflow.sources.warehouse import PRODUCTION, Warehouse
 
 
 def test_daily_run_then_rerun(spark, sf0001, scratch, capsys):
@@ -16,7 +17,7 @@ def test_daily_run_then_rerun(spark, sf0001, scratch, capsys):
     first = capsys.readouterr().out
     assert main(args[:-1] + ["1767229200"], spark) == 0
     assert capsys.readouterr().out == first
-    rows = spark.read.parquet(f"{scratch}/wh/datamart/daily_transaction_summary")
+    rows = Warehouse(spark, f"{scratch}/wh").read(PRODUCTION)
     assert rows.where("updated_at = 1767229200").count() > 0
 
 

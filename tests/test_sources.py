@@ -9,6 +9,7 @@ from martflow import schemas
 from martflow.plans import seeds
 from martflow.session import bounded_broadcast, new_work_dir, shared_dir
 from martflow.sources.csv_seed import load_seed_csv, write_seed_csv
+from martflow.sources.fs import exists
 from martflow.sources.jdbc import range_predicates, sample_boundaries
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -95,3 +96,15 @@ def test_bounded_broadcast_checks_bytes_too(spark):
 def test_work_dirs_live_under_the_checkpoint_dir(spark):
     root = shared_dir(spark)
     assert new_work_dir(spark, "x").startswith(root.rstrip("/"))
+
+
+def test_only_own_work_folders_are_removed(spark, scratch):
+    from martflow import session
+
+    other = f"{session.shared_dir(spark)}/other"
+    spark.range(3).write.parquet(other)
+    rows = session.staged(spark.range(5), "own")
+    folder = session._work_dirs[-1]
+    assert rows.count() == 5 and exists(spark, folder)
+    session.remove_work_dirs(spark)
+    assert not exists(spark, folder) and exists(spark, other)
