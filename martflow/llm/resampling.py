@@ -19,9 +19,9 @@ from martflow.llm.words import WordHashes, mixed
 from martflow.session import staged
 
 BUCKETS = 16_384
-KEEP_SHARE = 0.8
+KEEP_SHARE = 0.85
 # The weights' scale against the noise: higher draws closer to a plain ranking.
-SHARPNESS = 20.0
+SHARPNESS = 80.0
 # Counts added to every bucket of both models.
 SMOOTHING = 1.0
 # The target model is fitted on at most about so many target documents, taken by
