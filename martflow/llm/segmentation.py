@@ -32,7 +32,7 @@ MAX_PIECE = 16
 # Longer runs without a space are cut into units of this many characters.
 MAX_UNIT = 48
 # Characters that are segmented together.
-CHUNK = 1_000_000
+CHUNK = 125_000
 # Weight of writing a character that no piece covers as bytes.
 BYTES_WEIGHT = 1e-5
 _BYTES = -2
@@ -42,8 +42,9 @@ _SLOTS = 1 << 20
 
 @dataclass(frozen=True)
 class Pieces:
-    """A vocabulary as arrays: two hash tables from a piece's text to its id and
-    weight, the ids of the 256 bytes, and each id's bytes for decoding."""
+    """A vocabulary as arrays: two hash tables from a piece's text to its id, each
+    piece's weight, the ids of the 256 bytes, and each id's bytes for decoding. The
+    tables also hold the beginnings of pieces, with id 0 if they are none themselves."""
 
     keys: np.ndarray
     ids: np.ndarray
@@ -60,6 +61,7 @@ def read_pieces(spark: SparkSession, path: str) -> Pieces:
     size = processor.get_piece_size()
     keys, ids = np.zeros((2, _SLOTS), np.uint64), np.full((2, _SLOTS), -1, np.int64)
     weights, byte_ids, texts = np.zeros(size), np.zeros(256, np.int64), [b""] * size
+    known: dict[int, int] = {}
     for i in range(size):
         piece = processor.id_to_piece(i)
         if processor.is_byte(i):
@@ -70,10 +72,13 @@ def read_pieces(spark: SparkSession, path: str) -> Pieces:
             if len(piece) > MAX_PIECE or SPACE in piece.lstrip(SPACE):
                 continue
             weights[i] = (10.0 - processor.get_score(i)) ** -ALPHA
-            key = np.zeros(1, np.uint64)
+            key = 0
             for c in piece:
-                key = key * _BASE + np.uint64(ord(c))
-            _insert(keys, ids, key, i)
+                key = (key * int(_BASE) + ord(c)) % (1 << 64)
+                known.setdefault(key, 0)
+            known[key] = i
+    for key, i in known.items():
+        _insert(keys, ids, np.array([key], np.uint64), i)
     return Pieces(keys, ids, weights, byte_ids, tuple(texts))
 
 
@@ -106,12 +111,12 @@ def _lattice(codes: np.ndarray, room: np.ndarray, pieces: Pieces):
         for table, slots in enumerate(_slots(keys)):
             same = (pieces.keys[table][slots] == keys) & (pieces.ids[table][slots] >= 0)
             found[same] = pieces.ids[table][slots[same]]
-        if length == 1:
-            found[found < 0] = _BYTES
-        hit = found != -1
+        alone = (found <= 0) if length == 1 else False
+        hit = (found > 0) | alone
         starts.append(at[hit])
         lengths.append(np.full(int(hit.sum()), length))
-        ids.append(found[hit])
+        ids.append(np.where(alone, _BYTES, found)[hit])
+        at, keys = at[found >= 0], keys[found >= 0]  # some piece begins like this
     return map(np.concatenate, (starts, lengths, ids))
 
 
