@@ -27,9 +27,9 @@ PATTERNS = {
     "assign": _ASSIGN,
     "access": r"AKIA[A-Z0-9]{14,}+",
     "hex": r"[0-9a-f]{16,}+",
-    "token": r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+    "token": r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
     "user": r"(?i:user_?name|user_?id|client_?id|login)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]+",
-    "endpoint": r"[a-z]{2,12}+://[^\s\"'<>]+",
+    "endpoint": r"[a-z][a-z0-9]{1,11}+://[^\s\"'<>]+",
 }
 # A text without this part has no such match, so the scan is skipped.
 _NEEDS = {"access": "AKIA", "endpoint": "://"}
