@@ -3,12 +3,13 @@
 Assigned passwords and keys, access identifiers and long hexadecimal runs are
 reported wherever they stand. Weaker candidates mean little alone: a bare
 40-character token, a user name, a service address. They are reported only when
-the parts that complete the credential stand within the same scope, the
-``SCOPE`` characters before or after them.
+the parts that complete the credential stand within the same scope, with at
+most ``SCOPE`` characters between the end of one and the start of the other.
 
-The parts meet in an interval join: positions fall into cells as wide as the
-scope, and each cell keeps only the first and last position of each role. A
-candidate reads its own cell and the two beside it, so no pairs are listed.
+The parts meet in an interval join: a text is divided into cells as wide as the
+scope, and each cell keeps only the first start and the last end of the parts of
+each role that reach into it. A candidate reads the cells that it covers and the
+one on either side, so no pairs are listed.
 """
 
 from __future__ import annotations
@@ -52,21 +53,19 @@ def _of_kind(text, kind: str) -> F.Column:
 def _linked(parts: DataFrame) -> DataFrame:
     """Weak parts whose complements stand within the scope, one row each.
     ``parts`` has columns row, role and span."""
-    cell = F.floor(F.col("span.start") / SCOPE)
-    cells = parts.groupBy("row", "role", cell.alias("cell")).agg(
-        F.min("span.start").alias("first"), F.max("span.start").alias("last")
+    first, last = F.floor(F.col("span.start") / SCOPE), F.floor(F.col("span.end") / SCOPE)
+    cells = (
+        parts.withColumn("cell", F.explode(F.sequence(first, last)))
+        .groupBy("row", "role", "cell")
+        .agg(F.min("span.start").alias("first"), F.max("span.end").alias("last"))
     )
     needs = F.create_map(*[F.lit(x) for kind, roles in COMPLEMENTS.items() for x in (kind, roles)])
-    weak = parts.where(F.col("span.kind").isin(list(COMPLEMENTS))).select("row", "span", cell.alias("own"))
+    weak = parts.where(F.col("span.kind").isin(list(COMPLEMENTS))).select("row", "span")
     wanted = weak.withColumn("role", F.explode(needs[F.col("span.kind")])).withColumn(
-        "cell", F.explode(F.array(F.col("own") - 1, F.col("own"), F.col("own") + 1))
-    )
-    start = F.col("span.start")
-    near = (
-        (F.col("cell") == F.col("own"))
-        | ((F.col("cell") < F.col("own")) & (F.col("last") >= start - SCOPE))
-        | ((F.col("cell") > F.col("own")) & (F.col("first") <= start + SCOPE))
+        "cell", F.explode(F.sequence(first - 1, last + 1))
     )
+    # In the cells that a candidate covers both hold; beside them one decides.
+    near = (F.col("last") >= F.col("span.start") - SCOPE) & (F.col("first") <= F.col("span.end") + SCOPE)
     met = wanted.join(cells, ["row", "role", "cell"]).where(near)
     return (
         met.groupBy("row", "span")
