@@ -2,9 +2,10 @@
 
 Repetitive text compresses far better than prose, and encoded or random data
 far worse. The ratio of bytes to zstandard-compressed bytes is taken over the
-whole text and over fixed chunks, and each must lie in a band that depends on
-its length, since longer texts compress better. A text fails when its whole
-ratio is out of band, or when more than ``MAX_BAD_CHUNKS`` of its chunks are.
+whole text and over fixed chunks, the last of which may be shorter. Each must lie
+in a band that depends on its length, since longer texts compress better. A text
+fails when its whole ratio is out of band, or when chunks with more than
+``MAX_BAD_CHUNKS`` of its bytes are.
 """
 
 from __future__ import annotations
@@ -67,9 +68,7 @@ def measures(text: bytes, compress) -> tuple:
     lines = [line for line in text.split(b"\n") if line.strip()]
     whole = ratio(text, compress) if text else 0.0
     chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)]
-    if len(chunks) > 1 and len(chunks[-1]) < CHUNK_BYTES:
-        chunks.pop()
-    bad = sum(not in_band(len(c), ratio(c, compress)) for c in chunks) / len(chunks) if len(chunks) > 1 else 0.0
+    bad = sum(len(c) for c in chunks if not in_band(len(c), ratio(c, compress))) / len(text) if len(chunks) > 1 else 0.0
     return (
         len(words),
         len(text.decode()) - spaces,
