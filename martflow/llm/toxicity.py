@@ -51,13 +51,27 @@ _LOOKALIKES = {
 }
 
 
-def _folding() -> dict[int, str]:
-    table = {c: " " for c in range(0x00, 0x80) if not chr(c).isalpha()}
+class _Folds(dict):
+    """What each character becomes. Those not listed stay if they are letters;
+    accents and invisible signs inside words go, and all others become a space."""
+
+    def __missing__(self, code: int) -> str | None:
+        kind = unicodedata.category(chr(code))
+        if 0x300 <= code < 0x370 or (kind == "Cf" and code != 0x200B):
+            self[code] = None
+        else:  # the marks of other scripts are parts of their letters
+            self[code] = chr(code) if kind[0] in "LM" else " "
+        return self[code]
+
+
+def _folding() -> _Folds:
+    table = _Folds()
     for c in range(0xC0, 0x250):
         base = unicodedata.normalize("NFKD", chr(c))[0].lower()
         if base.isascii():
             table[c] = base
-    return table | {ord(k): v for k, v in _LOOKALIKES.items()}
+    table.update({ord(k): v for k, v in _LOOKALIKES.items()})
+    return table
 
 
 _FOLDS = _folding()

@@ -197,6 +197,13 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum(y == p for y, p in held) / len(held) > 0.97
 
 
+@pytest.mark.parametrize("sign", ["¡", "¿", "«", "“", "‘", "—", "…", "\u00a0", "\u200b", "。"])
+def test_listed_words_after_any_sign(sign):
+    listed = toxicity.Lexicon({" idiot": 1.0}).automaton()
+    assert toxicity.density(f"so{sign}idiot", listed) > 0
+    assert toxicity.folded("Cafe\u0301 i\u00addiot при हिन्दी") == " cafe idiot пpи हिन्दी"
+
+
 def test_toxicity_without_examples(spark):
     docs = spark.createDataFrame([(1, "a text")], SCHEMA)
     empty = spark.createDataFrame([], "doc_id long, toxic int")
