@@ -24,6 +24,7 @@ from martflow.llm import (
     spans,
     substrings,
     toxicity,
+    vector_dedup,
 )
 from martflow.sources.tables import read_table
 
@@ -140,6 +141,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding, how many others are close to it and the group they form."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without those that score as toxic."""
     return docs.where(_toxicity(spark, tables_dir)("text") < toxicity.THRESHOLD)
