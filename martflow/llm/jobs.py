@@ -109,9 +109,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, the personal data in its text."""
+    """Per document, the personal data in its text, with how sure each span is."""
     found = pii.find_personal_data(read_table(spark, tables_dir, "documents"), out_col="found").select(
-        "doc_id", F.transform("found", lambda one: one["span"]).alias("found")
+        "doc_id",
+        F.transform("found", lambda one: one["span"]).alias("found"),
+        F.transform(F.array_sort("found"), lambda one: F.format_number(one["score"], 1)).alias("scores"),
     )
     base = F.filter("found", lambda s: s["kind"].isin(*pii.BASE_KINDS))
     counts = [spans.count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in pii.BASE_KINDS]
@@ -120,6 +122,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         *counts,
         F.sha2(spans.joined(base).cast("binary"), 256).alias("base_sha256"),
         spans.joined(F.col("found")).alias("spans"),
+        F.array_join("scores", ",").alias("scores"),
     )
 
 
@@ -162,8 +165,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with personal data replaced by its kind, and ``n_chars`` brought up to date."""
+    """``docs`` with personal data replaced by its kind, and ``n_chars``, where given, brought up to date."""
     masked = pii.mask_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -12,6 +12,7 @@ long as that saves sequences.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 
 import numpy as np
@@ -29,6 +30,9 @@ END_ID = 0
 # Contractions, words, numbers and other signs with one space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# White space as Unicode defines it, in runs that are too long for the pattern above.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"[{_SPACE}]{{10000,}}")
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PACKED = f"{_PIECE}, part long, sequence long, offset long, filled boolean, certified boolean"
@@ -46,6 +50,20 @@ def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     )
 
 
+def token_ids(text: str, encoder: tiktoken.Encoding) -> list[int]:
+    """The text's ids. In a long run of white space the pattern would try every
+    end from the last on, so such runs are taken out first. They are one word for
+    the encoder, but for the last sign if other text follows, which may join that."""
+    ids, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        ends = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        end = run.end() - (not ends)
+        ids += encoder.encode(text[start : run.start()], allowed_special="all")
+        ids += encoder._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + encoder.encode(text[start:], allowed_special="all")
+
+
 def cut(ids: np.ndarray, size: int) -> list[tuple[int, int]]:
     """Start and length of each piece; only the first may be shorter than ``size``."""
     first = len(ids) % size or size
@@ -58,11 +76,11 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], size: int, id_col: st
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        encode = encoding(shared.value).encode
+        encoder = encoding(shared.value)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encode(text or "", allowed_special="all"), END_ID], "<u4")
+                ids = np.array([*token_ids(text or "", encoder), END_ID], "<u4")
                 for i, (start, length) in enumerate(cut(ids, size)):
                     rows.append((doc, i, start, length, zlib.crc32(ids[start : start + length].tobytes())))
             if rows:

@@ -60,12 +60,13 @@ _NEEDS = {"email": "@", "phone": "+", "ssn": "-"}
 # Score of a valid span before its context is read.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.7, "ssn": 0.3}
 
-# Words that make a kind likelier when they stand near it (English, German, French, Spanish).
+# Whole words, also in the plural, that make a kind likelier when they stand near it
+# (English, German, French, Spanish).
 CONTEXT_WORDS = {
-    "email": "mail|contact|kontakt|courriel|correo",
-    "ip": "ip|address|server|host|adresse|direcci",
-    "card": "card|visa|mastercard|credit|debit|karte|carte|tarjeta",
-    "phone": "phone|tel|call|mobile|fax|telefon|appel|llam",
+    "email": "e-?mail|mail|contact|kontakt|courriel|correo",
+    "ip": "ip|address|server|host|adresse|direcci[oó]n",
+    "card": "card|visa|mastercard|credit|debit|karte|kreditkarte|carte|tarjeta",
+    "phone": "phone|telephone|tel|call|mobile|fax|telefon|appelez|llame|llamar",
     "iban": "iban|account|bank|konto|compte|cuenta",
     "ssn": "ssn|social|security|tax",
 }
@@ -104,7 +105,8 @@ def _valid(kind: str, hit) -> F.Column:
 
 def _score(kind: str, match) -> F.Column:
     near = F.lower(F.concat_ws(" ", match["before"], match["after"]))
-    return F.lit(SCORES[kind]) + F.when(near.rlike(CONTEXT_WORDS[kind]), CONTEXT_BONUS).otherwise(0.0)
+    whole = rf"(?<!\p{{L}})(?:{CONTEXT_WORDS[kind]})(?:e?s)?(?!\p{{L}})"
+    return F.lit(SCORES[kind]) + F.when(near.rlike(whole), CONTEXT_BONUS).otherwise(0.0)
 
 
 def _of_kind(text, kind: str) -> F.Column:
@@ -132,19 +134,36 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
 
 def _masked(text, found) -> F.Column:
     """``text`` with each span of ``found`` replaced by its kind in brackets.
-    Of overlapping spans the first is named and what the others add is dropped."""
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
-
-    def add(state, one):
-        s = one["span"]
-        gap = F.substr(text, state["end"] + 1, F.greatest(s["start"] - state["end"], F.lit(0)))
-        label = F.when(s["start"] >= state["end"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(
-            F.greatest(state["end"], s["end"]).alias("end"), F.concat(state["out"], gap, label).alias("out")
+    Of overlapping spans the first is named and what the others add is dropped.
+
+    The text is cut as 32-bit characters, whose places are known without a scan."""
+
+    def cut(wide, start, length):
+        # Decoding takes off an opening mark, so the piece gets one of its own.
+        piece = F.concat(F.unhex(F.lit("0000FEFF")), F.substr(wide, 4 * start + 1, 4 * F.greatest(length, F.lit(0))))
+        return F.decode(piece, "UTF-32")
+
+    def replaced(wide, spans_found, ends):
+        before = F.concat(F.array(F.lit(0)), ends)
+        parts = F.transform(
+            F.arrays_zip(spans_found.alias("span"), F.slice(before, 1, F.size(ends)).alias("end")),
+            lambda one: F.concat(
+                cut(wide, one["end"], one["span"]["start"] - one["end"]),
+                F.when(
+                    one["span"]["start"] >= one["end"], F.concat(F.lit("["), F.upper(one["span"]["kind"]), F.lit("]"))
+                ).otherwise(""),
+            ),
         )
+        last = F.element_at(ends, -1)
+        return F.concat(F.array_join(parts, ""), cut(wide, last, F.length(text) - last))
 
-    return F.aggregate(
-        F.array_sort(found), start, add, lambda state: F.concat(state["out"], F.substr(text, state["end"] + 1))
+    def with_ends(wide, spans_found):
+        ends = spans.running(F.transform(spans_found, lambda s: s["end"]), F.greatest)
+        return spans.bound(ends, lambda known: replaced(wide, spans_found, known))
+
+    ordered = F.array_sort(F.transform(found, lambda one: one["span"]))
+    return spans.bound(
+        F.encode(text, "UTF-32"), lambda wide: spans.bound(ordered, lambda spans_found: with_ends(wide, spans_found))
     )
 
 

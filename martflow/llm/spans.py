@@ -13,7 +13,45 @@ SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 # Characters on either side of a match that count as its context.
 CONTEXT = 48
 
-_FOUND = "array<struct<start:int,hit:string,before:string,after:string>>"
+# Elements whose running totals are built in one list before the lists are joined.
+RUN = 512
+
+
+def bound(value, use) -> F.Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it,
+    also for each element of another array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running(numbers, combine) -> F.Column:
+    """For each element of an array of non-negative integers, ``combine`` (a sum
+    or a maximum) over the elements up to it.
+
+    Appending copies a list, so totals are built for short runs first and then
+    shifted by what lies before: the time stays in proportion to the length."""
+    none = F.array().cast("array<int>")
+
+    def total(values):
+        return F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit(0))
+
+    def add(done, one):
+        return F.array_append(done, combine(total(done), one))
+
+    def shifted(runs):
+        ends = F.aggregate(F.transform(runs, total), none, add)
+        before = F.concat(F.array(F.lit(0)), ends)
+        return F.flatten(
+            F.transform(
+                F.arrays_zip(runs.alias("run"), F.slice(before, 1, F.size(runs)).alias("before")),
+                lambda pair: F.transform(pair["run"], lambda value: combine(value, pair["before"])),
+            )
+        )
+
+    def cut(values):
+        starts = F.sequence(F.lit(1), F.size(values), F.lit(RUN))
+        return bound(F.transform(starts, lambda at: F.aggregate(F.slice(values, at, RUN), none, add)), shifted)
+
+    return bound(numbers, lambda values: F.when(F.size(values) > 0, cut(values)).otherwise(none))
 
 
 def found(text, pattern: str) -> F.Column:
@@ -23,29 +61,31 @@ def found(text, pattern: str) -> F.Column:
     The text between the matches gives their positions, so a long text costs
     two scans, however many matches it has.
     """
-    between = F.split(text, pattern, -1)
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.transform(
-        hits,
-        lambda hit, i: F.struct(hit.alias("hit"), F.get(between, i).alias("before"), F.get(between, i + 1).alias("after")),
-    )
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(_FOUND).alias("found"))
-
-    def add(state, pair):
-        at = state["end"] + F.length(pair["before"])
-        one = F.struct(
-            at.alias("start"),
-            pair["hit"].alias("hit"),
-            F.right(pair["before"], F.lit(CONTEXT)).alias("before"),
-            F.left(pair["after"], F.lit(CONTEXT)).alias("after"),
+
+    def located(matches):
+        ends = running(F.transform(matches, lambda m: F.length(m["before"]) + F.length(m["hit"])), lambda a, b: a + b)
+        return F.transform(
+            F.arrays_zip(matches.alias("match"), ends.alias("end")),
+            lambda one: F.struct(
+                (one["end"] - F.length(one["match"]["hit"])).alias("start"),
+                one["match"]["hit"].alias("hit"),
+                F.right(one["match"]["before"], F.lit(CONTEXT)).alias("before"),
+                F.left(one["match"]["after"], F.lit(CONTEXT)).alias("after"),
+            ),
         )
-        return F.struct(
-            (at + F.length(pair["hit"])).alias("end"), F.concat(state["found"], F.array(one)).alias("found")
+
+    def with_context(hits):
+        n = F.size(hits)
+        zipped = bound(
+            F.split(text, pattern, -1),
+            lambda between: F.arrays_zip(
+                hits.alias("hit"), F.slice(between, 1, n).alias("before"), F.slice(between, 2, n).alias("after")
+            ),
         )
+        none = F.array().cast("array<struct<start:int,hit:string,before:string,after:string>>")
+        return F.when(n > 0, bound(zipped, located)).otherwise(none)
 
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, start, add, lambda state: state["found"])).otherwise(
-        F.array().cast(_FOUND)
-    )
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), with_context)
 
 
 def span(match, kind: str, rank: int) -> F.Column:

@@ -78,8 +78,10 @@ _FOLDS = _folding()
 
 
 def folded(text: str) -> str:
-    """The text's letters in plain form; a space precedes every word."""
-    return " " + text.lower().translate(_FOLDS)
+    """The text's letters in plain form. Every word has a space of its own on
+    either side, so that neighbouring words can both match as a whole."""
+    words = text.lower().translate(_FOLDS).split()
+    return f" {'  '.join(words)} " if words else ""
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ class Lexicon:
 
 def _length_factor(plain: str) -> float:
     """What one match counts for: less in longer texts, by the logarithm of their words."""
-    return 10 / math.log2(2 + plain.count(" "))
+    return 10 / math.log2(3 + plain.count("  "))
 
 
 def density(text: str, automaton: ahocorasick.Automaton) -> float:
@@ -138,7 +140,7 @@ def _phrases(listed: Lexicon):
     def terms(text: str) -> set[str]:
         words = folded(text).split()
         flags = [is_listed(w) for w in words]
-        return {f" {a} {b}" for a, b, x, y in zip(words, words[1:], flags, flags[1:]) if x or y}
+        return {f" {a}  {b}" for a, b, x, y in zip(words, words[1:], flags, flags[1:]) if x or y}
 
     return terms
 
