@@ -7,10 +7,13 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.operators import fuzzy, prices, visits
-from martflow.operators.star import project_sales
+from martflow.operators import fuzzy, prices, shifts, visits
+from martflow.operators.star import grouped_sums, project_sales
 from martflow.plans.summary import DATE_OF_PARTS_SQL_EXPR, SALES_PROJECTION_SQL
+from martflow.session import new_work_dir, staged
 from martflow.sources.tables import read_table
+from martflow.streaming.sessions import StreamingSessions
+from martflow.streaming.sources import stream_table
 
 # The whole span of the mart, a winter season, and a leap day.
 PERIODS = [
@@ -41,6 +44,19 @@ def customers_with_near_names(spark: SparkSession, tables_dir: str) -> DataFrame
     return fuzzy.customer_name_matches(read_table(spark, tables_dir, "dim_customer"))[0]
 
 
+def purchase_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's purchases grouped into sessions from a stream of sale lines."""
+    job = StreamingSessions(spark, new_work_dir(spark, "stream-sessions"))
+    lines = stream_table(spark, tables_dir, "fct_transactions")
+    job.start(lines, read_table(spark, tables_dir, "dim_time")).awaitTermination()
+    return job.current()
+
+
+def revenue_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which a category's daily revenue moves to another level for good."""
+    return shifts.level_shifts(staged(grouped_sums(_sales(spark, tables_dir)), "daily-revenue"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect).
 
@@ -80,3 +96,15 @@ SELECT a.name AS name_a, b.name AS name_b, CAST(levenshtein(a.name, b.name) AS I
 FROM named a JOIN named b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 2
 WHERE a.name <> '' AND levenshtein(a.name, b.name) <= 2
 """
+
+PURCHASE_SESSIONS_SQL = f"""
+WITH lines AS (SELECT customer_key, moment, total_price, quantity
+               FROM fct_transactions JOIN ({HOUR_MOMENTS_SQL}) USING (time_key)
+               WHERE customer_key IS NOT NULL AND moment IS NOT NULL),
+marked AS (SELECT *, coalesce(moment - lag(moment) OVER w >= INTERVAL 24 HOURS, true) AS starts
+           FROM lines WINDOW w AS (PARTITION BY customer_key ORDER BY moment)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY customer_key ORDER BY moment) AS session FROM marked)
+SELECT customer_key, min(moment) AS session_start, max(moment) AS session_end, count(*) AS lines,
+       CAST(sum(total_price) AS BIGINT) AS total_transaction_value, CAST(sum(quantity) AS BIGINT) AS total_goods_sold
+FROM numbered GROUP BY customer_key, session
+"""

@@ -15,6 +15,7 @@ JOBS = [
     (history.customers_in_periods, history.CUSTOMERS_IN_PERIODS_SQL),
     (history.lines_with_price_in_force, history.LINES_WITH_PRICE_IN_FORCE_SQL),
     (history.customers_with_near_names, history.CUSTOMERS_WITH_NEAR_NAMES_SQL),
+    (history.purchase_sessions, history.PURCHASE_SESSIONS_SQL),
 ]
 
 

@@ -1,11 +1,13 @@
 """Streaming jobs: results equal the batch jobs; restarts neither lose nor
 double count; replayed batches change nothing."""
 
+import datetime
 import os
 
 from martflow import schemas
 from martflow.operators import integrity, latest, quality, star
-from martflow.plans import streams
+from martflow.plans import history, streams
+from martflow.streaming.sessions import SESSION_SCHEMA, StreamingSessions, merged_sessions
 from martflow.streaming.quality import FACT_ROW_RULES
 from martflow.streaming.sources import stream_folder
 from martflow.streaming.summary import StreamingSummary
@@ -168,3 +170,36 @@ def test_quarantine_stream_of_an_empty_file(spark, scratch):
     job.start(stream_folder(spark, f"{scratch}/lines/*", schemas.FCT_TRANSACTIONS)).awaitTermination()
     assert job.clean().count() == job.quarantined().count() == 0
     assert job.quarantined().columns == [*schemas.FCT_TRANSACTIONS.names, "reasons"]
+
+
+def test_sessions_stopped_restarted_and_compacted(spark, sf0001, scratch):
+    t = _tables(spark, sf0001)
+    fact, landing = t["fct_transactions"], f"{scratch}/landing"
+    _land(spark, fact, landing, 5)  # rows in random order, so many lines are late
+    query = StreamingSessions(spark, f"{scratch}/job").start(
+        stream_folder(spark, landing, fact.schema, 1), t["dim_time"], processingTime="100 milliseconds"
+    )
+    while query.isActive and len(query.recentProgress) < 2:
+        query.awaitTermination(0.1)
+    query.stop()
+    StreamingSessions(spark, f"{scratch}/job").compact()
+    again = StreamingSessions(spark, f"{scratch}/job")
+    again.start(stream_folder(spark, landing, fact.schema, 1), t["dim_time"]).awaitTermination()
+    want = history.purchase_sessions(spark, sf0001).collect()
+    assert_same_rows(again.current(), want)
+    again.compact()
+    again.compact()
+    assert_same_rows(again.current(), want)
+
+
+def test_a_late_line_joins_two_sessions(spark):
+    def at(hours):
+        return datetime.datetime(2024, 1, 1) + datetime.timedelta(hours=hours)
+
+    def merged(*moments):
+        rows = [("c", at(h), at(h), 1, None, h) for h in moments]
+        return sorted((r[1], r[2], r[3], r[5]) for r in merged_sessions(spark.createDataFrame(rows, SESSION_SCHEMA)).collect())
+
+    assert merged(0, 30) == [(at(0), at(0), 1, 0), (at(30), at(30), 1, 30)]
+    assert merged(0, 30, 10) == [(at(0), at(30), 3, 40)]
+    assert merged(0, 24) == [(at(0), at(0), 1, 0), (at(24), at(24), 1, 24)]
