@@ -56,3 +56,17 @@ def refresh_summary(
     kept = summary.join(days, summary["transaction_date"].eqNullSafe(days["_day"]), "left_anti")
     recomputed = summarize(touched)
     return kept.unionByName(recomputed.select(*[F.col(f.name).cast(f.dataType) for f in kept.schema.fields]))
+
+
+def recomputed_days(facts: DataFrame, dim_item: DataFrame, dim_time: DataFrame, first, last) -> DataFrame:
+    """The daily summary of the days from ``first`` to ``last``, read from their lines alone."""
+    days = hour_dates(dim_time).select(F.col("transaction_date").alias("_day")).where(F.col("_day").between(first, last))
+    sales = project_sales(lines_of_days(facts, days.distinct(), dim_time), dim_item, dim_time)
+    return summarize(sales.where(F.col("transaction_date").between(first, last)))
+
+
+def with_days_replaced(production: DataFrame, rows: DataFrame, first, last) -> DataFrame:
+    """``production`` with all rows dated from ``first`` to ``last`` replaced by
+    ``rows``, so that keys which no longer occur disappear."""
+    inside = F.coalesce(F.col("transaction_date").between(first, last), F.lit(False))
+    return production.where(~inside).unionByName(rows)
