@@ -10,6 +10,8 @@ is spread by category and no series is gathered into one task.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,20 +44,22 @@ def daily_series(summary: DataFrame, last_day=None) -> DataFrame:
     )
 
 
+def _last_day(summary: DataFrame) -> datetime.date:
+    """The latest date. Without dated rows nothing is forecast, so any day will do."""
+    return summary.agg(F.max("transaction_date")).first()[0] or datetime.date(1970, 1, 1)
+
+
 def forecast(
     summary: DataFrame, horizon_days: int = HORIZON_DAYS, half_life_days: int = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Forecast revenue for the ``horizon_days`` days after the data:
-    ``item_category, forecast_date, forecast_value, fitted_days``."""
+    ``item_category, forecast_date, forecast_value, fitted_days``. A summary
+    without dated rows gives none."""
     return _forecast(staged(summary, "forecast-summary"), horizon_days, half_life_days)
 
 
 def _forecast(summary: DataFrame, horizon_days: int, half_life_days: int) -> DataFrame:
-    last_day = (
-        summary.where(F.col("transaction_date").isNotNull()).agg(F.max("transaction_date")).first()[0]
-    )
-    if last_day is None:
-        raise ValueError("the summary has no dated rows to learn from")
+    last_day = _last_day(summary)
     # Days count from the last one, so the newest day has t = 0 and weight 1.
     t = F.date_diff("transaction_date", F.lit(last_day).cast("date")).cast("double")
     series = daily_series(summary, last_day).withColumn("t", t).withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life_days))
@@ -128,9 +132,7 @@ def backtest(summary: DataFrame, horizon_days: int = HORIZON_DAYS, half_life_day
 
 def _backtest(summary: DataFrame, horizon_days: int, half_life_days: int) -> DataFrame:
     dated = summary.where(F.col("transaction_date").isNotNull())
-    last_day = dated.agg(F.max("transaction_date")).first()[0]
-    if last_day is None:
-        raise ValueError("the summary has no dated rows to learn from")
+    last_day = _last_day(dated)
     cutoff = F.date_sub(F.lit(last_day).cast("date"), horizon_days)
     predicted = _forecast(dated.where(F.col("transaction_date") <= cutoff), horizon_days, half_life_days)
     series = daily_series(dated, last_day)

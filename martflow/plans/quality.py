@@ -129,7 +129,7 @@ def attempts_per_day(
     attempt recorded every metric with none below the threshold. An attempt
     is a distinct (job, write time); exact repeats do not change any count."""
     attempts = history.groupBy("dag_id", "processed_at").agg(
-        F.count_distinct("table_name", "metric").alias("_metrics"),
+        F.count_distinct("metric").alias("_metrics"),
         F.count_if(F.col("value") < F.lit(threshold)).alias("_failing"),
     )
     passed = (F.col("_metrics") == F.lit(expected_metrics)) & (F.col("_failing") == 0)
@@ -209,7 +209,7 @@ GROUP BY dag_id, table_name, metric, processed_at
 GATE_HISTORY_SQL = """
 WITH attempts AS (
   SELECT dag_id, processed_at,
-         count(DISTINCT (table_name, metric)) AS n_metrics,
+         count(DISTINCT metric) AS n_metrics,
          count(*) FILTER (WHERE value < 90) AS failing
   FROM dq_metrics GROUP BY dag_id, processed_at
 ), ranked AS (

@@ -184,3 +184,9 @@ def test_forecast_learns_from_days_long_past(spark):
     changed = summary.withColumn("total_transaction_value", F.when(old, 5000).otherwise(F.col("total_transaction_value")))
     values = lambda df: sorted((str(r[0]), r[1], r[2]) for r in forecast.forecast(df).collect())
     assert all(abs(a[2] - b[2]) > 0.5 for a, b in zip(values(summary), values(changed)))
+
+
+def test_no_dated_rows_give_no_forecast(spark):
+    undated = spark.createDataFrame([(None, "a", 5)], "transaction_date date, item_category string, total_transaction_value long")
+    for summary in (undated, undated.limit(0)):
+        assert forecast.forecast_with_accuracy(summary).collect() == []

@@ -163,3 +163,12 @@ def test_narrow_scores_read_only_what_they_need(spark, sf001):
     positivity = quality_jobs.positivity_scores(spark, sf001)
     assert not any("dim_time" in f for f in positivity.inputFiles())
     assert "customer_key" not in plan(positivity)
+
+
+def test_a_metric_recorded_for_two_tables_counts_once(spark):
+    rows = [("d", "t", "m", 95.0), ("d", "u", "m", 95.0)]
+    hist = spark.createDataFrame(rows, "dag_id string, table_name string, metric string, value float").withColumn(
+        "processed_at", F.to_timestamp(F.lit("2024-01-31 12:00:00"))
+    )
+    assert quality_jobs.attempts_per_day(hist, expected_metrics=2).first()["last_passed"] is False
+    assert quality_jobs.attempts_per_day(hist, expected_metrics=1).first()["last_passed"] is True
