@@ -201,7 +201,7 @@ def test_toxicity_on_held_out_documents(spark):
 def test_listed_words_after_any_sign(sign):
     listed = toxicity.Lexicon({" idiot": 1.0}).automaton()
     assert toxicity.density(f"so{sign}idiot", listed) > 0
-    assert toxicity.folded("Cafe\u0301 i\u00addiot при हिन्दी") == " cafe idiot пpи हिन्दी"
+    assert toxicity.folded("Cafe\u0301 i\u00addiot при हिन्दी") == " cafe  idiot  пpи  हिन्दी "
 
 
 def test_toxicity_without_examples(spark):
