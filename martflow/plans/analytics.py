@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow import schemas
-from martflow.operators import analytics, star
+from martflow.operators import analytics, star, together
 from martflow.plans.summary import (
     CLEAN_CATEGORY_SQL_EXPR,
     DAILY_SUMMARY_SQL,
@@ -222,7 +222,7 @@ GROUP BY cohort_month, months_since, cohort_size
 
 def also_bought_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every item, the ten items whose buyers overlap most with its own."""
-    return analytics.also_bought(read_table(spark, tables_dir, "fct_transactions"))
+    return together.also_bought(read_table(spark, tables_dir, "fct_transactions"))
 
 
 ALSO_BOUGHT_ITEMS_SQL = """

@@ -2,12 +2,13 @@
 
 import datetime
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from martflow import schemas
-from martflow.operators import labelling, quality, wide
+from martflow.operators import labelling, quality, together, wide
 from martflow.plans import analytics, sales, warehouse
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -27,6 +28,19 @@ def test_matches_sql(spark, data_root, job, sql, tables):
     assert_same_rows(job(spark, folder), duckdb_rows(sql, folder))
 
 
+@pytest.mark.parametrize("masked, split_items", [(1, 3), (5, 1000), (0, 2)])
+def test_broad_customers_lose_no_item_bought_along(spark, masked, split_items, tmp_path):
+    draw = random.Random(masked)
+    # The first customers buy nearly everything, the others two items each.
+    bought = [(f"c{c}", f"i{i}") for c in range(5) for i in range(40) if draw.random() < 0.9 - c / 10]
+    bought += [(f"d{c}", f"i{draw.randrange(40)}") for c in range(30) for _ in range(2)]
+    rows = [("p", c, "t", i, "s", 1, "u", 1, 1) for c, i in bought]
+    fact = spark.createDataFrame(rows, schemas.FCT_TRANSACTIONS)
+    fact.toPandas().to_parquet(tmp_path / "fct_transactions.parquet")
+    got = together.also_bought(fact, masked=masked, split_items=split_items)
+    assert_same_rows(got, duckdb_rows(analytics.ALSO_BOUGHT_ITEMS_SQL, str(tmp_path)))
+
+
 def test_one_row_speaks_for_a_repeated_key(spark):
     rows = [("k", "b", 1.0), ("k", None, 0.0), ("k", "b", None), ("k", "b", float("nan")), (None, "a", 1.0), ("m", None, None)]
     dimension = spark.createDataFrame(rows, "k string, a string, b double")
@@ -85,5 +99,9 @@ def test_proposals_do_not_see_the_own_keys_labels(spark):
     got = labelling.predicted_categories(spark.createDataFrame(rows, schemas.DIM_ITEM)).collect()
     assert {r.predicted_category for r in got if r.item_key == "a"} == {"Ink"}
     assert {r.predicted_category for r in got if r.item_key == "b"} == {"Pens"}
+    rows = [item("a", "red", "Pens"), item("a", "red", "Pens"), item("b", "blue", "Pens"), item("c", "x", "Ink"), item("d", "y", "Ink")]
+    rows = [(*r[:-1], r[0]) for r in rows]  # no word or unit in common
+    got = labelling.predicted_categories(spark.createDataFrame(rows, schemas.DIM_ITEM)).collect()
+    assert {r.item_key: r.predicted_category for r in got} == {"a": "Ink", "b": "Pens", "c": "Pens", "d": "Pens"}
     nothing = spark.createDataFrame([item("a", "n", None)], schemas.DIM_ITEM)
     assert labelling.predicted_categories(nothing).select(F.col("predicted_category").isNull()).first()[0]
