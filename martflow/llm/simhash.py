@@ -6,7 +6,9 @@ outer. By the triangle inequality, two fingerprints within ``max_bits`` of each
 other lie on the same side unless the inner one is within ``max_bits`` of the
 border, so only those are sent to the outer branch as well. Every leaf is a
 shard that holds all its close pairs. Only the tree's points come from a sample;
-every fingerprint is routed through it.
+every fingerprint is routed through it. Since each level copies some fingerprints
+to both sides, the tree has few levels, and shards that are still too large are
+divided once more, by the blocks of bits below.
 
 Inside a shard, two fingerprints within ``max_bits`` agree on one of
 ``max_bits + 1`` blocks of bits. Those that share a block's value are compared
@@ -28,6 +30,8 @@ from martflow.operators.components import connected_components
 from martflow.session import bounded_broadcast, staged
 
 SHARD_FINGERPRINTS = 100_000
+# With four levels there are about four copies of each fingerprint.
+MAX_LEVELS = 4
 # Fingerprints from which the tree's points and distances are taken.
 TREE_SAMPLE = 20_000
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -115,13 +119,63 @@ def _root(parent: np.ndarray, i: int) -> int:
     return int(i)
 
 
-def close_groups(bits: np.ndarray, max_bits: int) -> np.ndarray:
+def _block_edges(max_bits: int) -> list[int]:
+    """Borders of ``max_bits + 1`` blocks of bits; close fingerprints agree on one."""
+    return [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
+
+
+def shards(distinct: DataFrame, max_bits: int, shard_fingerprints: int = SHARD_FINGERPRINTS) -> DataFrame:
+    """Deals the fingerprints in ``bits`` to groups that together hold each close
+    pair: ``shard``, ``block``, ``part`` and ``bits``.
+
+    A shard of more than ``shard_fingerprints`` is entered once for each block of
+    bits and parted by the block's value, so that groups keep about that size
+    however many fingerprints there are. In a group with ``block`` -1 all blocks
+    count, in others only that one. Fingerprints with the same value in a block
+    stay together, however many they are.
+    """
+    total = distinct.count()
+    depth = min(MAX_LEVELS, max(0, int(np.ceil(np.log2(max(1, total / shard_fingerprints))))))
+    routed = distinct.select(F.lit(0).cast("long").alias("shard"), "bits")
+    if depth:
+        share = min(1.0, TREE_SAMPLE / total)
+        sample = distinct.where(F.pmod(F.xxhash64("bits"), F.lit(1_000_000)) < 1_000_000 * share).select("bits")
+        points = np.array(sorted(row[0] for row in sample.collect()), np.int64).view(np.uint64)
+        nodes = _tree(np.random.default_rng(7).permutation(points), depth)
+        routed = staged(distinct.select("bits").mapInArrow(_routed(nodes, depth, max_bits), "shard long, bits long"), "shards")
+    parts = F.lit(1)
+    if depth:
+        for shard, n in routed.groupBy("shard").count().collect():  # one row a leaf
+            if n > shard_fingerprints:
+                parts = F.when(F.col("shard") == shard, -(-n // shard_fingerprints)).otherwise(parts)
+    whole = F.array(F.struct(F.lit(-1).alias("block"), F.lit(0).cast("long").alias("part")))
+    edges = _block_edges(max_bits)
+    blocks = [
+        F.struct(F.lit(i).alias("block"), F.pmod(F.xxhash64(_block(F.col("bits"), low, high)), "parts").alias("part"))
+        for i, (low, high) in enumerate(zip(edges, edges[1:]))
+    ]
+    return (
+        routed.withColumn("parts", parts)
+        .select("shard", F.explode(F.when(F.col("parts") == 1, whole).otherwise(F.array(*blocks))).alias("at"), "bits")
+        .select("shard", "at.*", "bits")
+    )
+
+
+def _block(bits, low: int, high: int) -> F.Column:
+    """The value of bits ``low`` up to ``high`` of a 64-bit column."""
+    return F.shiftrightunsigned(F.shiftleft(bits, 64 - high), 64 - high + low)
+
+
+def close_groups(bits: np.ndarray, max_bits: int, only_block: int = -1) -> np.ndarray:
     """For distinct fingerprints, the index of each one's group: those that are
-    connected by steps of at most ``max_bits`` differing bits."""
+    connected by steps of at most ``max_bits`` differing bits. With ``only_block``
+    only steps between fingerprints that agree on that block count."""
     parent = np.arange(len(bits))
-    edges = np.linspace(0, 64, max_bits + 2).astype(int)
-    for low, high in zip(edges, edges[1:]):
-        block = (bits >> np.uint64(low)) & np.uint64((1 << int(high - low)) - 1)
+    edges = _block_edges(max_bits)
+    for i, (low, high) in enumerate(zip(edges, edges[1:])):
+        if only_block not in (-1, i):
+            continue
+        block = (bits >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
         order = np.argsort(block, kind="stable")
         cuts = np.flatnonzero(np.diff(block[order])) + 1
         starts, ends = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(bits)]))
@@ -150,7 +204,7 @@ def _join_close(bits: np.ndarray, members: np.ndarray, max_bits: int, parent: np
 def _shard_links(max_bits: int):
     def run(rows: pa.Table) -> pa.Table:
         bits = np.unique(rows["bits"].to_numpy()).view(np.uint64)
-        group = close_groups(bits, max_bits)
+        group = close_groups(bits, max_bits, rows["block"][0].as_py())
         linked = group != np.arange(len(bits))
         return pa.table({"a": bits[linked].view(np.int64), "b": bits[group[linked]].view(np.int64)})
 
@@ -176,16 +230,8 @@ def near_duplicates(
     """
     rows = staged(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = staged(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    total = distinct.count()
-    depth = max(0, int(np.ceil(np.log2(max(1, total / shard_fingerprints)))))
-    shards = distinct.select(F.lit(0).cast("long").alias("shard"), "bits")
-    if depth:
-        share = min(1.0, TREE_SAMPLE / total)
-        sample = distinct.where(F.pmod(F.xxhash64("bits"), F.lit(1_000_000)) < 1_000_000 * share).select("bits")
-        points = np.array(sorted(row[0] for row in sample.collect()), np.int64).view(np.uint64)
-        nodes = _tree(np.random.default_rng(7).permutation(points), depth)
-        shards = distinct.select("bits").mapInArrow(_routed(nodes, depth, max_bits), "shard long, bits long")
-    links = shards.groupBy("shard").applyInArrow(_shard_links(max_bits), "a long, b long")
+    dealt = shards(distinct, max_bits, shard_fingerprints)
+    links = dealt.groupBy("shard", "block", "part").applyInArrow(_shard_links(max_bits), "a long, b long")
     groups = connected_components(links, "a", "b")
     # The component's smallest id, not its smallest fingerprint, names it.
     tied = distinct.join(groups, distinct.bits == groups.node, "left").select(
