@@ -38,9 +38,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def target_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sample of documents that reads like those labelled as good."""
-    good = read_table(spark, tables_dir, "labels").where("quality = 1")
-    return resampling.resample(read_table(spark, tables_dir, "documents"), good).select("doc_id", "weight", "key")
+    """A sample of documents that reads like those labelled as good. Its share
+    of all documents is the share of good ones among the labelled."""
+    labels = read_table(spark, tables_dir, "labels")
+    share = labels.agg(F.avg(F.when(F.col("quality") == 1, 1.0).when(F.col("quality").isNotNull(), 0.0))).first()[0]
+    drawn = resampling.resample(read_table(spark, tables_dir, "documents"), labels.where("quality = 1"), share or 0.0)
+    return drawn.select("doc_id", "weight", "key")
 
 
 def unrepeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:

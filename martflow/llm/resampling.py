@@ -19,7 +19,6 @@ from martflow.llm.words import WordHashes, mixed
 from martflow.session import staged
 
 BUCKETS = 16_384
-KEEP_SHARE = 0.85
 # The weights' scale against the noise: higher draws closer to a plain ranking.
 SHARPNESS = 80.0
 # Counts added to every bucket of both models.
@@ -114,14 +113,15 @@ def largest(rows: DataFrame, key: str, tie: str, k: int) -> DataFrame:
 
 
 def resample(
-    docs: DataFrame, target_ids: DataFrame, keep_share: float = KEEP_SHARE, sharpness: float = SHARPNESS, seed: int = 1
+    docs: DataFrame, target_ids: DataFrame, keep_share: float, sharpness: float = SHARPNESS, seed: int = 1
 ) -> DataFrame:
-    """The drawn documents: ``doc_id``, ``weight`` and ``key``, the noisy weight.
+    """The drawn documents, ``keep_share`` of all: ``doc_id``, ``weight`` and
+    ``key``, the noisy weight.
 
     ``docs`` has doc_id and text; ``target_ids`` lists the doc_id of target
     documents. The draw is the same for the same seed and ids. NULL and empty
     texts get the least weight. A NULL id is never a target. An empty table gives
-    no rows, and without targets all documents weigh the same n-grams alike.
+    no rows, rows that repeat an id are drawn each for itself, and without targets all documents weigh the same n-grams alike.
     """
     targets = target_ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
     share = min(1.0, MAX_TARGETS / max(1, targets.count()))

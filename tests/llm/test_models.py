@@ -226,6 +226,17 @@ def test_resampling_prefers_target_like_text(spark):
     assert sorted(drawn) == sorted(r.doc_id for r in resampling.resample(docs.repartition(7), target, 0.4).collect())
 
 
+def test_sample_is_small_where_few_documents_are_good(spark, tmp_path):
+    rng = random.Random(8)
+    good, bad = ["river", "stone", "light", "under", "green"], ["click", "win", "free", "$$$", "now"]
+    rows = [(i, " ".join(rng.choices(bad if i % 5 else good, k=40))) for i in range(1000)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i % 5 == 0)) for i in range(300)] + [(400, None)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    drawn = [r.doc_id for r in jobs.target_like_sample(spark, str(tmp_path)).collect()]
+    assert len(drawn) == 200 and sum(d % 5 == 0 for d in drawn) > 190
+
+
 def test_draw_without_replacement_follows_the_odds(spark):
     """With equal texts the draw is even; no region of ids is preferred."""
     docs = spark.range(4000).selectExpr("id as doc_id", "'same words' as text")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from martflow.llm import jobs, resampling
+from martflow.llm import jobs
 
 JOBS = [
     jobs.target_like_sample,
@@ -54,7 +54,8 @@ def test_empty_tables_give_no_rows(spark, empty, job):
 def test_odd_rows_each_get_a_result(spark, odd, job):
     folder, n = odd
     got = job(spark, folder).count()
-    assert got == (round(resampling.KEEP_SHARE * n) if job is jobs.target_like_sample else n)
+    # Four of the five labels are good.
+    assert got == (round(0.8 * n) if job is jobs.target_like_sample else n)
 
 
 def test_pipeline_on_empty_tables(spark, empty):
