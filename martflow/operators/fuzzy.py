@@ -66,13 +66,16 @@ def near_names(names: DataFrame) -> DataFrame:
     column ``name`` with one or two inserted, deleted or replaced characters;
     ``name_a`` comes first in code-point order. NULL and repeated names don't matter."""
     names = staged(names.select("name").dropna().distinct(), "names")
+    # A name grows to a hundred rows and more. So names are dealt out first, and the
+    # rows are joined by a shuffle: the size of the stored names hides theirs.
+    names = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
     short, long = F.length("name") <= SHORT + MAX_EDITS, F.length("name") > SHORT
     steps = range(-MAX_EDITS, MAX_EDITS + 1)
     filed = names.where(short).select("name", F.explode(_deletions(F.col("name"))).alias("key"))
-    candidates = filed.join(filed.withColumnRenamed("name", "other"), "key").where(F.col("name") < F.col("other")).select("name", "other")
+    candidates = filed.hint("merge").join(filed.withColumnRenamed("name", "other"), "key").where(F.col("name") < F.col("other")).select("name", "other")
     parts = names.where(long).select("name", F.explode(_parts(F.col("name"), [0], [0])).alias("key"))
     looked_up = names.where(long).select(F.col("name").alias("other"), F.explode(_parts(F.col("name"), steps, steps)).alias("key"))
-    long_pairs = parts.join(looked_up, "key").where(F.col("name") != F.col("other"))
+    long_pairs = parts.hint("merge").join(looked_up, "key").where(F.col("name") != F.col("other"))
     candidates = candidates.union(long_pairs.select(F.least("name", "other"), F.greatest("name", "other")))
     edits = F.levenshtein("name", "other", MAX_EDITS)
     return (
