@@ -14,3 +14,10 @@ def _plan(df, kind="executedPlan"):
 def test_texts_left_of_names_are_never_broadcast(spark):
     names = spark.createDataFrame([("ann",), ("anna",)], "name string")
     assert "BroadcastExchange" not in _plan(fuzzy.near_names(names))
+
+
+def test_wide_lines_move_before_small_dimensions_join(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in schemas.STAR_TABLES.items()}
+    above, below = _plan(wide.wide_sales(tables), "optimizedPlan").split("RebalancePartitions")
+    # Only the hours, which give the date, are joined below.
+    assert (above.count("Join LeftOuter"), below.count("Join LeftOuter")) == (4, 1)
