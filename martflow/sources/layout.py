@@ -62,7 +62,14 @@ def write_clustered(df: DataFrame, columns: list[str], min_files: int = MIN_FILE
 
 
 def file_ranges(stored: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per file: its name, ``lines``, and the smallest and largest value of each column."""
+    """One row per file: its name, ``lines``, and the smallest and largest value of each column.
+
+    Rows are first counted per file and value, so that only the few distinct values are compared."""
+    named = stored.select(F.input_file_name().alias("path"), *columns)
+    first = F.grouping(columns[0]) == 0
+    values = named.groupingSets([["path", c] for c in columns], "path", *columns).agg(
+        F.when(first, F.count(F.lit(1))).alias("rows")
+    )
     bounds = [f(c).alias(f"{c}_{name}") for c in columns for name, f in (("min", F.min), ("max", F.max))]
-    place = F.regexp_extract(F.input_file_name(), "[^/]+/[^/]+$", 0).alias("file")
-    return stored.groupBy(place).agg(F.count(F.lit(1)).alias("lines"), *bounds)
+    ranges = values.groupBy("path").agg(F.sum("rows").alias("lines"), *bounds)
+    return ranges.withColumn("path", F.regexp_extract("path", "[^/]+/[^/]+$", 0)).withColumnRenamed("path", "file")

@@ -21,3 +21,11 @@ def test_wide_lines_move_before_small_dimensions_join(spark):
     above, below = _plan(wide.wide_sales(tables), "optimizedPlan").split("RebalancePartitions")
     # Only the hours, which give the date, are joined below.
     assert (above.count("Join LeftOuter"), below.count("Join LeftOuter")) == (4, 1)
+
+
+def test_file_ranges_sort_no_lines(spark, scratch):
+    spark.createDataFrame([("b", 1), (None, 2), ("a", None)], "k string, n int").coalesce(1).write.parquet(f"{scratch}/t/part=0")
+    ranges = layout.file_ranges(spark.read.parquet(f"{scratch}/t"), ["k", "n"])
+    lowest = [line for line in _plan(ranges).split("== Initial Plan ==")[-1].splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in lowest
+    assert [tuple(r)[1:] for r in ranges.collect()] == [(3, "a", "b", 1, 2)]
