@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.dates import date_from_parts
 from martflow.functions.labels import clean_category
-from martflow.session import bounded_broadcast
+from martflow.session import bounded_broadcast, staged
 
 # The row-level rules of the sales fact, in reporting order.
 FACT_NOT_NULL = ("customer_key", "item_key", "time_key", "quantity", "unit_price", "total_price")
@@ -33,10 +33,22 @@ def duplicate_keys(df: DataFrame, table: str, key: str | None = None) -> DataFra
     )
 
 
+def _repeated_hashes(df: DataFrame) -> DataFrame:
+    """The hashes (``row_hash``) that two or more rows of ``df`` have."""
+    hashes = df.select(F.xxhash64(*df.columns).alias("row_hash"))
+    repeated = hashes.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("row_hash")
+    return staged(repeated, "repeated-hashes")
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Distinct whole rows occurring two or more times, with ``copies``;
-    NULL equals NULL here."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    NULL equals NULL here.
+
+    Most rows are unique, so hashes are counted first: only rows that share a
+    hash are then grouped by all their columns."""
+    hashed = df.withColumn("row_hash", F.xxhash64(*df.columns))
+    candidates = hashed.join(bounded_broadcast(_repeated_hashes(df)), "row_hash", "left_semi")
+    return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def impossible_hours(dim_time: DataFrame) -> DataFrame:

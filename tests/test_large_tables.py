@@ -29,3 +29,10 @@ def test_file_ranges_sort_no_lines(spark, scratch):
     lowest = [line for line in _plan(ranges).split("== Initial Plan ==")[-1].splitlines() if "Aggregate" in line][-1]
     assert "HashAggregate" in lowest
     assert [tuple(r)[1:] for r in ranges.collect()] == [(3, "a", "b", 1, 2)]
+
+
+def test_unique_rows_are_not_grouped_by_all_columns(spark):
+    rows = spark.createDataFrame([("a", None), ("a", None), ("a", 1), ("b", 2)], "k string, n int")
+    repeated = integrity.duplicate_rows(rows)
+    assert "LeftSemi" in _plan(repeated)
+    assert [tuple(r) for r in repeated.collect()] == [("a", None, 2)]
