@@ -8,13 +8,15 @@ Spark's per-partition top-k (``TakeOrderedAndProject``) instead of a sort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.dates import date_from_parts
 from martflow.functions.labels import clean_category
-from martflow.operators.star import distinct_customers, hour_dates, sum_measures, summarize
-from martflow.session import bounded_broadcast
+from martflow.operators.star import hour_dates, summarize
+from martflow.session import bounded_broadcast, staged
 
 
 def summary_by_attribute(
@@ -176,32 +178,37 @@ def monthly_rollup(sales: DataFrame) -> DataFrame:
     """Revenue, units and distinct customers by (year, month, category) with
     month, year and grand subtotals (``level`` 0-3), each recomputed exactly.
 
-    Lines are first combined to one row per (year, month, category,
-    customer), so the four-level expansion runs on that much smaller table."""
-    by_customer = sales.groupBy(
+    Each level keeps one row per group and customer, made from the rows of the
+    level below. So customers are counted without a distinct count, and no level
+    is larger than the one before."""
+    columns = ["year", "month", "item_category"]
+    by_customer = sales.select(
         F.year("transaction_date").alias("year"),
         F.month("transaction_date").alias("month"),
         "item_category",
         "customer_key",
-    ).agg(*sum_measures())
-    rolled = by_customer.rollup("year", "month", "item_category").agg(
-        F.sum("total_transaction_value").alias("total_transaction_value"),
-        F.sum("total_goods_sold").alias("total_goods_sold"),
-        distinct_customers(),
-        F.grouping_id().alias("_gid"),
-    )
-    level = (
-        F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
-    )
-    return rolled.select(
-        level.cast("int").alias("level"),
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
-        "item_category",
-        "total_transaction_value",
-        "total_goods_sold",
-        "count_transacting_customer",
+        F.col("total_price").cast("bigint").alias("value"),
+        F.col("quantity").cast("bigint").alias("goods"),
     )
+    levels = []
+    for level in range(4):
+        kept = columns[: 3 - level]
+        by_customer = by_customer.groupBy(*kept, "customer_key").agg(F.sum("value").alias("value"), F.sum("goods").alias("goods"))
+        by_customer = staged(by_customer, f"customers-level-{level}")
+        groups = by_customer.groupBy(*kept).agg(
+            F.sum("value").alias("total_transaction_value"),
+            F.sum("goods").alias("total_goods_sold"),
+            F.count("customer_key").alias("count_transacting_customer"),
+        )
+        left_out = [F.lit(None).cast(kind).alias(c) for c, kind in zip(columns, ("int", "int", "string")) if c not in kept]
+        levels.append(
+            groups.select(F.lit(level).alias("level"), "*", *left_out).select(
+                "level", *columns, "total_transaction_value", "total_goods_sold", "count_transacting_customer"
+            )
+        )
+    # Without any line there is no grand total either.
+    levels[-1] = levels[-1].where(F.lit(not by_customer.isEmpty()))
+    return reduce(DataFrame.union, levels)
 
 
 def approx_customers(sales: DataFrame, lg_config_k: int = 12) -> DataFrame:

@@ -36,3 +36,18 @@ def test_unique_rows_are_not_grouped_by_all_columns(spark):
     repeated = integrity.duplicate_rows(rows)
     assert "LeftSemi" in _plan(repeated)
     assert [tuple(r) for r in repeated.collect()] == [("a", None, 2)]
+
+
+def test_subtotals_repeat_no_lines(spark):
+    sales = spark.createDataFrame(
+        [("2024-01-31", "x", "c", 1, 2), ("2024-02-01", "x", "c", 3, None), (None, None, None, None, 5)],
+        "day string, item_category string, customer_key string, total_price int, quantity int",
+    ).withColumn("transaction_date", F.to_date("day"))
+    rolled = analytics.monthly_rollup(sales)
+    assert "Expand" not in _plan(rolled)
+    assert {tuple(r) for r in rolled.where("level >= 2").collect()} == {
+        (2, 2024, None, None, 4, 2, 1),
+        (2, None, None, None, None, 5, 0),
+        (3, None, None, None, 4, 7, 1),
+    }
+    assert analytics.monthly_rollup(sales.limit(0)).count() == 0
