@@ -73,11 +73,11 @@ def frequent_item_sets(
     with a NULL in either or in ``item_key`` are left out; repeated lines don't matter."""
     bought = staged(lines.select("customer_key", "transaction_date", "item_key").dropna().distinct(), "basket-items")
     keys = ["customer_key", "transaction_date"]
-    sizes = bought.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
-    total = sizes.count()
+    total = bought.select(*keys).distinct().count()
     least = max(min_baskets, math.ceil(min_share * total - 1e-9))
     # Numbers follow how often an item sells in baskets that are large enough.
-    large = staged(bought.join(sizes.where(F.col("size") >= min_items), keys, "left_semi"), "large-baskets")
+    whole = bought.groupBy(*keys).agg(F.collect_list("item_key").alias("items")).where(F.size("items") >= min_items)
+    large = staged(whole.select(*keys, F.explode("items").alias("item_key")), "large-baskets")
     sold = large.groupBy("item_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
     numbers = staged(
         sold.repartitionByRange("n", "item_key").sortWithinPartitions("n", "item_key").select("item_key", F.monotonically_increasing_id().alias("number")),

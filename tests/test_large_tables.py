@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from martflow import schemas
-from martflow.operators import analytics, fuzzy, integrity, wide
+from martflow.operators import analytics, fuzzy, integrity, itemsets, wide
 from martflow.sources import layout
 
 
@@ -51,3 +51,17 @@ def test_subtotals_repeat_no_lines(spark):
         (3, None, None, None, 4, 7, 1),
     }
     assert analytics.monthly_rollup(sales.limit(0)).count() == 0
+
+
+def test_large_baskets_need_no_join(spark, monkeypatch):
+    plans = {}
+
+    def staged(df, name, stage=itemsets.staged):
+        plans[name] = _plan(df)
+        return stage(df, name)
+
+    monkeypatch.setattr(itemsets, "staged", staged)
+    bought = [(c, "2024-01-01", i) for c in ("a", "b") for i in ("x", "y", "z")] + [("c", "2024-01-01", "x")]
+    lines = spark.createDataFrame(bought, "customer_key string, transaction_date string, item_key string")
+    assert [tuple(r) for r in itemsets.frequent_item_sets(lines).collect()] == [(["x", "y", "z"], 2)]
+    assert "Join" not in plans["large-baskets"]
