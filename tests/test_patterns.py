@@ -101,6 +101,23 @@ def test_sequences_equal_a_plain_search(spark):
     assert sequences.frequent_sequences(table.limit(0)).collect() == []
 
 
+def test_sequences_keep_one_row_per_customer(spark, monkeypatch):
+    written = []
+
+    def staged(rows, name, write=sequences.staged):
+        table = write(rows, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(sequences, "staged", staged)
+    monkeypatch.setattr(sequences, "SEQUENCES_PER_PASS", 4, raising=False)
+    lines = [(f"c{i}", _day(at), category) for i in range(200) for at, category in enumerate("abcde")]
+    table = spark.createDataFrame(lines, "customer_key string, transaction_date date, item_category string")
+    got = {"".join(r.categories): r.customers for r in sequences.frequent_sequences(table).collect()}
+    assert got == {"".join(s): 200 for size in range(2, 6) for s in itertools.combinations("abcde", size)}
+    assert max(written) == 200
+
+
 # --- item sets
 
 
