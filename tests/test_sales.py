@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow import schemas
-from martflow.operators import labelling, quality, together, wide
+from martflow.operators import hashes, labelling, quality, together, wide
 from martflow.plans import analytics, sales, warehouse
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -73,6 +73,32 @@ def test_snapshot_changes_are_symmetric(spark):
     assert {tuple(r) for r in wide.changed_lines(after, before).collect()} == {(1, None, 1, 2), (3, "b", 0, 1), (3, "c", 1, 0)}
 
 
+def test_only_changed_lines_are_compared_in_full(spark, monkeypatch):
+    compared = []
+
+    def marked(rows, hashes, mark=wide.marked):
+        table = mark(rows, hashes)
+        compared.append(table.where("marked").count())
+        return table
+
+    monkeypatch.setattr(wide, "marked", marked)
+    same = spark.range(20_000).selectExpr("cast(id as int) x", "nullif(cast(id % 3 as int), 0) y", "'s' z")
+    before = same.union(spark.createDataFrame([(None, 7, "a"), (1, 1, None), (1, 1, None)], "x int, y int, z string"))
+    after = same.union(spark.createDataFrame([(7, None, "a"), (1, 1, None)], "x int, y int, z string"))
+    got = {tuple(r) for r in wide.changed_lines(before, after).collect()}
+    assert got == {(None, 7, "a", 1, 0), (7, None, "a", 0, 1), (1, 1, None, 2, 1)}
+    assert sum(compared) < 50
+
+
+@pytest.mark.parametrize("bits", [1 << 10, 1 << 28])
+def test_distinct_rows_with_any_filter(spark, monkeypatch, bits):
+    monkeypatch.setattr(hashes, "FILTER_BITS", bits)
+    rows = spark.range(6000).selectExpr("nullif(id % 4000, 5) x", "if(id % 2 = 0, null, 'b') y", "nullif(id % 5, 1) z")
+    rows = rows.union(rows.limit(700))
+    assert_same_rows(hashes.distinct_rows(rows), list({tuple(r) for r in rows.collect()}))
+    assert hashes.distinct_rows(rows.limit(0)).collect() == []
+
+
 def test_loads_before_the_days_first_pass_are_not_covered(spark):
     at = lambda hour: datetime.datetime(2024, 1, 1, hour, tzinfo=datetime.timezone.utc)
     history = [("j", "t", m, 95.0, at(6)) for m in "ab"] + [("j", "t", "a", 95.0, at(2)), ("k", "t", "a", 99.0, at(3)), ("k", "t", "b", 89.0, at(3))]
